@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,39 +44,6 @@ def courier_location_coverage(df: DataFrame) -> DataFrame:
     )
 
 
-_STREAK_SCHEMA = "courier_id string, orders bigint, longest_streak bigint, streak_start_order_id bigint"
-
-
-def _combine_segments(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Chain one courier's segment summaries (in order) into its longest miss run."""
-    pdf = pdf.sort_values(SEGMENT)
-    best_len, best_start = 0, None
-    open_len, open_start = 0, None
-    for row in pdf.itertuples(index=False):
-        if row.all_miss:
-            if open_len == 0:
-                open_start = row.prefix_start
-            open_len += row.n
-            continue
-        run_len = open_len + row.prefix_len
-        run_start = open_start if open_len > 0 else row.prefix_start
-        if run_len > best_len:
-            best_len, best_start = run_len, run_start
-        if row.mid_len > best_len:
-            best_len, best_start = row.mid_len, row.mid_start
-        open_len, open_start = row.suffix_len, row.suffix_start
-    if open_len > best_len:
-        best_len, best_start = open_len, open_start
-    return pd.DataFrame(
-        {
-            "courier_id": [pdf["courier_id"].iloc[0]],
-            "orders": [int(pdf["n"].sum())],
-            "longest_streak": [int(best_len)],
-            "streak_start_order_id": [None if best_len == 0 else int(best_start)],
-        }
-    )
-
-
 def courier_longest_miss_streak(df: DataFrame, num_segments: int | None = None) -> DataFrame:
     """Per courier, the longest run of consecutive orders not delivered.
 
@@ -87,13 +53,16 @@ def courier_longest_miss_streak(df: DataFrame, num_segments: int | None = None)
 
     The rows are range-partitioned on (courier, time, id) into balanced
     segments, so a courier holding a large share of all orders is spread
-    over many tasks. Each (courier, segment) piece is summarised by its
-    leading run, trailing run and longest inner run; the pieces of a courier
-    (at most one per segment) are then chained in order.
+    over many tasks; runs are found inside each (courier, segment) piece
+    with windows. A run cut by a segment border continues in the next piece:
+    such border runs get a chain key (the count of pieces with a delivery up
+    to theirs) and are summed per chain. Everything stays in keyed
+    aggregations; the only per-courier window runs over its pieces, at most
+    one per segment.
     """
     base = df.select(
-        "courier_id", "order_time", "order_id", (F.col("order_status") != F.lit(DELIVERED)).alias("_miss")
-    ).withColumn("_miss", F.coalesce(F.col("_miss"), F.lit(True)))
+        "courier_id", "order_time", "order_id", F.coalesce(F.col("order_status") != F.lit(DELIVERED), F.lit(True)).alias("_miss")
+    )
     seg = range_segments(base, ["courier_id", "order_time", "order_id"], num_segments)
     piece = Window.partitionBy("courier_id", SEGMENT).orderBy("order_time", "order_id")
     upto = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -105,6 +74,12 @@ def courier_longest_miss_streak(df: DataFrame, num_segments: int | None = None)
         F.row_number().over(piece).alias("_pos"),
         F.sum(F.when(F.col("_miss"), 0).otherwise(1)).over(upto).alias("_hits_before"),
     )
+    sizes = rows.groupBy("courier_id", SEGMENT).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("_miss"), 0).otherwise(1)).alias("hits")
+    )
+    # Chain number of each piece: pieces with a delivery up to and including it.
+    chain_w = Window.partitionBy("courier_id").orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = sizes.withColumn("_grp", F.sum(F.when(F.col("hits") > 0, 1).otherwise(0)).over(chain_w))
     runs = (
         rows.where("_miss")
         .groupBy("courier_id", SEGMENT, "_hits_before")
@@ -114,33 +89,34 @@ def courier_longest_miss_streak(df: DataFrame, num_segments: int | None = None)
             F.max("_pos").alias("end_pos"),
             F.min_by("order_id", "_pos").alias("start_id"),
         )
+        .join(sizes, ["courier_id", SEGMENT])
     )
-    sizes = rows.groupBy("courier_id", SEGMENT).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("_miss"), 0).otherwise(1)).alias("hits")
-    )
-    runs = runs.join(sizes, ["courier_id", SEGMENT])
+    all_miss = F.col("hits") == 0
     is_prefix = F.col("start_pos") == 1
     is_suffix = F.col("end_pos") == F.col("n")
-    summary = runs.groupBy("courier_id", SEGMENT).agg(
-        F.max(F.when(is_prefix, F.col("len"))).alias("prefix_len"),
-        F.max(F.when(is_prefix, F.col("start_id"))).alias("prefix_start"),
-        F.max(F.when(is_suffix, F.col("len"))).alias("suffix_len"),
-        F.max(F.when(is_suffix, F.col("start_id"))).alias("suffix_start"),
-        # Longest run touching neither border; earliest one on a tie.
-        F.max(F.when(~is_prefix & ~is_suffix, F.struct("len", (-F.col("start_pos")).alias("neg_pos"), "start_id"))).alias(
-            "_mid"
-        ),
+    chain = (
+        F.when(all_miss, F.col("_grp"))
+        .when(is_prefix, F.col("_grp") - 1)
+        .when(is_suffix, F.col("_grp"))
     )
-    pieces = sizes.join(summary, ["courier_id", SEGMENT], "left").select(
+    runs = runs.withColumn("_chain", chain).withColumn("_at", F.struct(F.col(SEGMENT).alias("s"), F.col("start_pos").alias("p")))
+    inner = runs.where(F.col("_chain").isNull()).select("courier_id", "len", "_at", "start_id")
+    chained = (
+        runs.where(F.col("_chain").isNotNull())
+        .groupBy("courier_id", "_chain")
+        .agg(F.sum("len").alias("len"), F.min("_at").alias("_at"), F.min_by("start_id", "_at").alias("start_id"))
+        .select("courier_id", "len", "_at", "start_id")
+    )
+    candidates = inner.unionByName(chained)
+    # Longest run; on a tie the earliest start (smallest segment, then position).
+    rank_key = F.struct(
+        F.col("len").alias("len"), (-F.col("_at.s")).alias("s"), (-F.col("_at.p")).alias("p"), F.col("start_id").alias("id")
+    )
+    best = candidates.groupBy("courier_id").agg(F.max(rank_key).alias("_best"))
+    totals = sizes.groupBy("courier_id").agg(F.sum("n").cast("bigint").alias("orders"))
+    return totals.join(best, "courier_id", "left").select(
         "courier_id",
-        SEGMENT,
-        "n",
-        (F.col("hits") == 0).alias("all_miss"),
-        F.coalesce("prefix_len", F.lit(0)).alias("prefix_len"),
-        "prefix_start",
-        F.coalesce("suffix_len", F.lit(0)).alias("suffix_len"),
-        "suffix_start",
-        F.coalesce(F.col("_mid.len"), F.lit(0)).alias("mid_len"),
-        F.col("_mid.start_id").alias("mid_start"),
+        "orders",
+        F.coalesce(F.col("_best.len"), F.lit(0)).cast("bigint").alias("longest_streak"),
+        F.col("_best.id").cast("bigint").alias("streak_start_order_id"),
     )
-    return pieces.groupBy("courier_id").applyInPandas(_combine_segments, _STREAK_SCHEMA)
