@@ -35,10 +35,10 @@ def _ledger_rows(numbered: DataFrame) -> DataFrame:
     )
 
 
-def write_quarantine(rejected: DataFrame, quarantine_path: str | None) -> None:
-    """Append rejected lines with their reasons to the quarantine table."""
+def write_quarantine(rejected: DataFrame, quarantine_path: str | None, mode: str = "append") -> None:
+    """Write rejected lines with their reasons to the quarantine table."""
     if quarantine_path:
-        rejected.write.mode("append").parquet(quarantine_path)
+        rejected.write.mode(mode).parquet(quarantine_path)
 
 
 def prepare_feed_load(feed: DataFrame, skip_batches: DataFrame | None = None):
@@ -54,7 +54,9 @@ def prepare_feed_load(feed: DataFrame, skip_batches: DataFrame | None = None):
     return accepted_lines(flagged, verdicts), rejected_lines(flagged, verdicts)
 
 
-def load_feed_append(table: OrdersTable, feed: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+def load_feed_append(
+    table: OrdersTable, feed: DataFrame, quarantine_path: str | None = None, quarantine_mode: str = "append"
+) -> DataFrame:
     """Append the accepted feed batches to ``table`` and return the appended rows.
 
     Ids continue from the largest stored id (1 on an empty table), in
@@ -62,7 +64,7 @@ def load_feed_append(table: OrdersTable, feed: DataFrame, quarantine_path: str |
     the table's ledger is skipped, so reruns append nothing new.
     """
     accepted, rejected = prepare_feed_load(feed, table.loaded_batches())
-    write_quarantine(rejected, quarantine_path)
+    write_quarantine(rejected, quarantine_path, quarantine_mode)
     numbered = number_lines(accepted, start=table.next_order_id())
     # The numbering is checkpointed, so these two writes see the same ids.
     if numbered.limit(1).count() == 0:

@@ -158,6 +158,15 @@ class OrdersTable:
             out = out.unionByName(p)
         return out
 
+    def appended(self) -> DataFrame:
+        """Rows added by committed loads of the current generation (no base rows)."""
+        g, _, _ = self._current()
+        loads = self._committed_loads()
+        if not loads:
+            return self.spark.createDataFrame([], ORDERS_SCHEMA)
+        data = self.spark.read.parquet(self._data_dir(g))
+        return data.where(F.col("load").isin(loads)).select(*ORDER_COLUMNS)
+
     def read_load(self, load: int) -> DataFrame:
         """Rows written by one committed load of the current generation."""
         g, _, _ = self._current()
