@@ -15,6 +15,7 @@ from orderpulse.functions.text import (
     is_declared_status,
     trim_space,
     status_is,
+    names_where,
 )
 
 __all__ = [
@@ -27,4 +28,5 @@ __all__ = [
     "is_declared_status",
     "trim_space",
     "status_is",
+    "names_where",
 ]

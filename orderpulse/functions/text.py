@@ -24,13 +24,13 @@ def trim_space(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def canonical_status(c) -> Column:
+def canonical_status(c, trimmed: bool = False) -> Column:
     """Declared spelling of a status text, or NULL when it is none of them.
 
     The text matches a status when, trimmed of surrounding white space, it
     equals the status name ignoring case.
     """
-    folded = F.lower(trim_space(_col(c)))
+    folded = F.lower(_col(c) if trimmed else trim_space(_col(c)))
     expr = None
     for name in STATUSES:
         cond = folded == F.lit(name.lower())
@@ -48,7 +48,7 @@ def status_is(name: str, c="order_status") -> Column:
     return F.when(_col(c) == F.lit(name), F.lit(1)).otherwise(F.lit(0))
 
 
-def parse_amount(text) -> Column:
+def parse_amount(text, trimmed: bool = False) -> Column:
     """Parse amount text into DECIMAL(10, 2); NULL when it does not conform.
 
     The trimmed text must be an optional minus, digits, and an optional dot
@@ -56,5 +56,17 @@ def parse_amount(text) -> Column:
     parses the text exactly, then rounds); values that do not fit eight
     integer digits give NULL.
     """
-    t = trim_space(_col(text))
+    t = _col(text) if trimmed else trim_space(_col(text))
     return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(ORDER_VALUE_TYPE))
+
+
+def names_where(pairs) -> Column:
+    """Array of the names whose condition holds, in the given order.
+
+    ``pairs`` is a sequence of (name, boolean column); a NULL condition
+    counts as false. Built with ``concat`` of literal arrays, which code
+    generation handles, rather than a filter lambda.
+    """
+    empty = F.array().cast("array<string>")
+    parts = [F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(name))).otherwise(empty) for name, cond in pairs]
+    return F.concat(*parts) if parts else empty

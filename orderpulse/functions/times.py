@@ -25,25 +25,24 @@ def processing_minutes(order_time="order_time", delivery_time="delivery_time") -
     return F.timestamp_diff("MINUTE", _col(order_time), _col(delivery_time))
 
 
-def parse_feed_time(text) -> Column:
+def parse_feed_time(text, trimmed: bool = False) -> Column:
     """Parse feed time text into TIMESTAMP_NTZ; NULL when it does not conform.
 
     The text, trimmed, must be ``yyyy-MM-dd HH:mm:ss`` (or with ``T``) with an
     optional fraction of one to six digits, on a real calendar date. The
     fraction rounds to the nearest second, halves up. Zone suffixes, other
     layouts and impossible dates give NULL. No session time zone is involved.
-    """
-    t = trim_space(_col(text))
-    ok = t.rlike(FEED_TIME_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, FEED_TIME_PATTERN, i).cast("int")
 
-    base = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    # A fraction of one half or more rounds up: only its first digit matters.
-    round_up = F.substring(F.regexp_extract(t, FEED_TIME_PATTERN, 8), 1, 1) >= F.lit("5")
-    rounded = F.when(round_up, F.timestamp_add("SECOND", F.lit(1), base)).otherwise(base)
-    return F.when(ok, rounded)
+    The pattern gates the layout; Spark's own cast to TIMESTAMP_NTZ then
+    parses the whole seconds and rejects impossible dates (``try_cast``), and
+    a fraction of one half or more adds a second. Pass ``trimmed=True`` when
+    the text was trimmed in an earlier projection.
+    """
+    t = _col(text) if trimmed else trim_space(_col(text))
+    dot = F.locate(".", t)
+    whole = F.when(dot > 0, t.substr(F.lit(1), dot - 1)).otherwise(t)
+    round_up = F.coalesce((dot > 0) & (t.substr(dot + 1, F.lit(1)) >= F.lit("5")), F.lit(False))
+    return F.when(t.rlike(FEED_TIME_PATTERN), F.timestamp_add("SECOND", round_up.cast("int"), whole.try_cast("timestamp_ntz")))
 
 
 def floor_div(value, step: int) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.functions import canonical_status, parse_feed_time
+from orderpulse.functions import canonical_status, names_where, parse_feed_time, trim_space
 from orderpulse.functions.text import parse_amount
 from orderpulse.schema import COURIER_MAX_CHARS, FEED_REQUIRED_COLUMNS, LOCATION_MAX_CHARS, RULES
 
@@ -30,12 +30,45 @@ CONFORMED_COLUMNS = [
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per (batch_id, seq): copies of a re-landed file collapse."""
-    return feed.dropDuplicates(["batch_id", "seq"])
+    """One row per (batch_id, seq): copies of a re-landed file collapse.
 
+    Rows equal in (batch_id, seq) are exact copies (the feed's contract), so
+    a ``distinct`` over all columns keeps one row per pair. It runs as a
+    hash aggregation keyed on the row itself, much faster than keeping the
+    first row per key, which needs a sort-based aggregation for text.
+    """
+    return feed.distinct()
+
+
+TEXT_COLUMNS = ["order_time", "delivery_time", "order_value", "location", "courier_id", "order_status"]
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    """Raw lines plus ``_order_time``, ``_delivery_time``, ``_order_value``, ``_status``.
 
-def _cast_error(name: str, text: Column, value: Column) -> Column:
-    return F.when(text.isNotNull() & value.isNull(), F.lit(name))
+    Parsing runs as two projections: trim, then parse. Each text is trimmed
+    once; the optimizer keeps the projections apart because collapsing them
+    would repeat the trimming expression for every use.
+    """
+    trimmed = lines.select(
+        "*", *[trim_space(F.col(c)).alias(f"_t_{c}") for c in ["order_time", "delivery_time", "order_value", "order_status"]]
+    )
+    return trimmed.select(
+        *lines.columns,
+        parse_feed_time(F.col("_t_order_time"), trimmed=True).alias("_order_time"),
+        parse_feed_time(F.col("_t_delivery_time"), trimmed=True).alias("_delivery_time"),
+        parse_amount(F.col("_t_order_value"), trimmed=True).alias("_order_value"),
+        canonical_status(F.col("_t_order_status"), trimmed=True).alias("_status"),
+    )
+
+
+def _cast_errors() -> Column:
+    return names_where(
+        [
+            (c, F.col(c).isNotNull() & F.col(f"_{c}").isNull())
+            for c in ["order_time", "delivery_time", "order_value"]
+        ]
+    )
 
 
 def conform(lines: DataFrame) -> DataFrame:
@@ -52,27 +85,17 @@ def conform(lines: DataFrame) -> DataFrame:
     Non-NULL time or amount text that fails to convert becomes NULL and its
     column name is listed in ``cast_errors``; NULL text stays NULL silently.
     """
-    ot = parse_feed_time(F.col("order_time"))
-    dt = parse_feed_time(F.col("delivery_time"))
-    val = parse_amount(F.col("order_value"))
-    errors = F.array_compact(
-        F.array(
-            _cast_error("order_time", F.col("order_time"), ot),
-            _cast_error("delivery_time", F.col("delivery_time"), dt),
-            _cast_error("order_value", F.col("order_value"), val),
-        )
-    )
-    return lines.select(
+    return _typed(lines).select(
         "batch_id",
         "seq",
         "received_at",
-        ot.alias("order_time"),
-        dt.alias("delivery_time"),
-        val.alias("order_value"),
+        F.col("_order_time").alias("order_time"),
+        F.col("_delivery_time").alias("delivery_time"),
+        F.col("_order_value").alias("order_value"),
         "location",
         "courier_id",
-        F.coalesce(canonical_status(F.col("order_status")), F.col("order_status")).alias("order_status"),
-        errors.alias("cast_errors"),
+        F.coalesce(F.col("_status"), F.col("order_status")).alias("order_status"),
+        _cast_errors().alias("cast_errors"),
     )
 
 
@@ -82,9 +105,7 @@ def conform_order_feed(feed: DataFrame) -> DataFrame:
 
 
 def _null_columns(prefix: str = "") -> Column:
-    return F.array_compact(
-        F.array(*[F.when(F.col(prefix + c).isNull(), F.lit(c)) for c in FEED_REQUIRED_COLUMNS])
-    )
+    return names_where([(c, F.col(prefix + c).isNull()) for c in FEED_REQUIRED_COLUMNS])
 
 
 def line_rule_flags(lines: DataFrame) -> DataFrame:
@@ -95,45 +116,38 @@ def line_rule_flags(lines: DataFrame) -> DataFrame:
     ``orderpulse.schema.RULES``). A NULL or unconvertible value passes every
     rule except not_null and cast_error.
     """
-    text_cols = ["order_time", "delivery_time", "order_value", "location", "courier_id", "order_status"]
-    with_raw = lines.select("*", *[F.col(c).alias(f"raw_{c}") for c in text_cols])
-    ot = parse_feed_time(F.col("raw_order_time"))
-    dt = parse_feed_time(F.col("raw_delivery_time"))
-    val = parse_amount(F.col("raw_order_value"))
-    status = canonical_status(F.col("raw_order_status"))
-    loc_long = F.coalesce(F.char_length("raw_location") > LOCATION_MAX_CHARS, F.lit(False))
-    courier_long = F.coalesce(F.char_length("raw_courier_id") > COURIER_MAX_CHARS, F.lit(False))
-    typed = with_raw.select(
+    typed = _typed(lines)
+    loc_long = F.coalesce(F.char_length("location") > LOCATION_MAX_CHARS, F.lit(False))
+    courier_long = F.coalesce(F.char_length("courier_id") > COURIER_MAX_CHARS, F.lit(False))
+    null_any = F.lit(False)
+    for c in FEED_REQUIRED_COLUMNS:
+        null_any = null_any | F.col(c).isNull()
+    cast_error = F.lit(False)
+    for c in ["order_time", "delivery_time", "order_value"]:
+        cast_error = cast_error | (F.col(c).isNotNull() & F.col(f"_{c}").isNull())
+    return typed.select(
         "batch_id",
         "seq",
         "received_at",
-        *[f"raw_{c}" for c in text_cols],
-        ot.alias("order_time"),
-        dt.alias("delivery_time"),
-        val.alias("order_value"),
-        F.col("raw_location").alias("location"),
-        F.col("raw_courier_id").alias("courier_id"),
-        F.coalesce(status, F.col("raw_order_status")).alias("order_status"),
-        status.isNull().alias("_bad_status"),
-    )
-    return typed.select(
-        "*",
-        (
-            (F.col("raw_order_time").isNotNull() & F.col("order_time").isNull())
-            | (F.col("raw_delivery_time").isNotNull() & F.col("delivery_time").isNull())
-            | (F.col("raw_order_value").isNotNull() & F.col("order_value").isNull())
-        ).alias("cast_error"),
-        (F.size(_null_columns("raw_")) > 0).alias("not_null"),
-        (F.col("raw_order_status").isNotNull() & F.col("_bad_status")).alias("status_domain"),
+        *[F.col(c).alias(f"raw_{c}") for c in TEXT_COLUMNS],
+        F.col("_order_time").alias("order_time"),
+        F.col("_delivery_time").alias("delivery_time"),
+        F.col("_order_value").alias("order_value"),
+        "location",
+        "courier_id",
+        F.coalesce(F.col("_status"), F.col("order_status")).alias("order_status"),
+        cast_error.alias("cast_error"),
+        null_any.alias("not_null"),
+        (F.col("order_status").isNotNull() & F.col("_status").isNull()).alias("status_domain"),
         (loc_long | courier_long).alias("text_length"),
-        F.coalesce(F.col("delivery_time") <= F.col("order_time"), F.lit(False)).alias("delivery_after_order"),
-        F.coalesce(F.col("order_value") <= 0, F.lit(False)).alias("positive_value"),
-    ).drop("_bad_status")
+        F.coalesce(F.col("_delivery_time") <= F.col("_order_time"), F.lit(False)).alias("delivery_after_order"),
+        F.coalesce(F.col("_order_value") <= 0, F.lit(False)).alias("positive_value"),
+    )
 
 
 def broken_rules() -> Column:
     """Names of the rules a flagged line breaks, in rule order."""
-    return F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]))
+    return names_where([(r, F.col(r)) for r in RULES])
 
 
 def check_not_null(feed: DataFrame) -> DataFrame:

@@ -41,13 +41,12 @@ def write_quarantine(rejected: DataFrame, quarantine_path: str | None, mode: str
         rejected.write.mode(mode).parquet(quarantine_path)
 
 
-def prepare_feed_load(feed: DataFrame, skip_batches: DataFrame | None = None):
-    """Judge the feed's batches; returns (accepted lines, rejected lines).
+def judge(flagged: DataFrame, skip_batches: DataFrame | None = None):
+    """Judge batches of flagged lines; returns (accepted lines, rejected lines).
 
     ``skip_batches`` (a one-column batch_id table, e.g. the ledger) removes
     batches that were loaded before.
     """
-    flagged = flagged_lines(feed)
     verdicts = batch_verdicts(flagged)
     if skip_batches is not None:
         verdicts = verdicts.join(skip_batches.select("batch_id").distinct(), "batch_id", "left_anti")
@@ -63,9 +62,13 @@ def load_feed_append(
     arrival order (received_at, batch_id, seq). A batch already recorded in
     the table's ledger is skipped, so reruns append nothing new.
     """
-    accepted, rejected = prepare_feed_load(feed, table.loaded_batches())
-    write_quarantine(rejected, quarantine_path, quarantine_mode)
-    numbered = number_lines(accepted, start=table.next_order_id())
+    flagged = flagged_lines(feed).persist()
+    try:
+        accepted, rejected = judge(flagged, table.loaded_batches())
+        write_quarantine(rejected, quarantine_path, quarantine_mode)
+        numbered = number_lines(accepted, start=table.next_order_id())
+    finally:
+        flagged.unpersist()
     # The numbering is checkpointed, so these two writes see the same ids.
     if numbered.limit(1).count() == 0:
         return table.spark.createDataFrame([], table.scan().schema)
@@ -86,9 +89,13 @@ def reload_orders_from_feed(table: OrdersTable, feed: DataFrame, quarantine_path
     them; if anything fails, the previous contents stay current. Running
     it twice on the same feed gives the same table.
     """
-    accepted, rejected = prepare_feed_load(feed)
-    write_quarantine(rejected, quarantine_path)
-    numbered = number_lines(accepted, start=1)
+    flagged = flagged_lines(feed).persist()
+    try:
+        accepted, rejected = judge(flagged)
+        write_quarantine(rejected, quarantine_path)
+        numbered = number_lines(accepted, start=1)
+    finally:
+        flagged.unpersist()
     table.replace(numbered.select(*ORDER_COLUMNS), _ledger_rows(numbered), validate=_validate_staged)
     return table.scan()
 

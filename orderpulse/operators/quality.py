@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderpulse.functions import names_where
 from orderpulse.schema import COURIER_MAX_CHARS, LOCATION_MAX_CHARS, ORDER_COLUMNS, REQUIRED_ORDER_COLUMNS, STATUSES
 
 
@@ -59,9 +60,7 @@ def audit_stored_orders(df: DataFrame) -> DataFrame:
     key needs a keyed shuffle. Rows with a NULL id are reported with a NULL
     order_id.
     """
-    rules = F.array_compact(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in stored_rule_breaches()])
-    )
+    rules = names_where(stored_rule_breaches())
     row_level = df.select("order_id", F.explode(rules).alias("rule"))
     pk = check_primary_key(df).select("order_id", F.lit("primary_key").alias("rule"))
     return row_level.unionByName(pk).distinct()
@@ -78,7 +77,10 @@ def data_quality_profile(df: DataFrame) -> DataFrame:
 
     Text compares byte for byte (code-point order for min and max);
     timestamps are written ``yyyy-MM-dd HH:mm:ss``, decimals with their two
-    places. All columns are profiled in one aggregation pass.
+    places. Two aggregation passes: one for counts, ranges and lengths, and
+    one holding only the exact distinct counts (mixing the two makes Spark
+    expand every row once per distinct column for all aggregates). Both
+    results are seven-row tables joined on the column name.
     """
     fields = [df.schema[c] for c in ORDER_COLUMNS]
     aggs = []
@@ -86,7 +88,6 @@ def data_quality_profile(df: DataFrame) -> DataFrame:
         c = F.col(f.name)
         aggs += [
             (F.count(F.lit(1)) - F.count(c)).alias(f"{f.name}__nulls"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
             F.min(c).alias(f"{f.name}__min"),
             F.max(c).alias(f"{f.name}__max"),
         ]
@@ -100,13 +101,26 @@ def data_quality_profile(df: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.col(f"{f.name}__nulls").cast("bigint").alias("null_count"),
-                F.col(f"{f.name}__distinct").cast("bigint").alias("distinct_count"),
                 _as_text(f, F.col(f"{f.name}__min")).alias("min_value"),
                 _as_text(f, F.col(f"{f.name}__max")).alias("max_value"),
                 chars.cast("int").alias("max_chars"),
             )
         )
-    return wide.select(F.inline(F.array(*rows)))
+    ranges = wide.select(F.inline(F.array(*rows)))
+    distinct_wide = df.agg(*[F.count_distinct(f.name).alias(f.name) for f in fields])
+    distinct_long = distinct_wide.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("bigint").alias("distinct_count"))
+                    for f in fields
+                ]
+            )
+        )
+    )
+    return ranges.join(distinct_long, "column_name").select(
+        "column_name", "null_count", "distinct_count", "min_value", "max_value", "max_chars"
+    )
 
 
 def identical_order_rows(df: DataFrame) -> DataFrame:
