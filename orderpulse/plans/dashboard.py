@@ -492,6 +492,24 @@ def data_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.data_quality_profile(_orders(spark, base_dir))
 
 
+DATA_QUALITY_PROFILE_SQL = """
+SELECT 'order_id' AS column_name, count(*) - count(order_id) AS null_count, count(DISTINCT order_id) AS distinct_count,
+       CAST(min(order_id) AS VARCHAR) AS min_value, CAST(max(order_id) AS VARCHAR) AS max_value, CAST(NULL AS INTEGER) AS max_chars FROM delivery_orders
+UNION ALL SELECT 'order_time', count(*) - count(order_time), count(DISTINCT order_time),
+       strftime(min(order_time), '%Y-%m-%d %H:%M:%S'), strftime(max(order_time), '%Y-%m-%d %H:%M:%S'), NULL FROM delivery_orders
+UNION ALL SELECT 'delivery_time', count(*) - count(delivery_time), count(DISTINCT delivery_time),
+       strftime(min(delivery_time), '%Y-%m-%d %H:%M:%S'), strftime(max(delivery_time), '%Y-%m-%d %H:%M:%S'), NULL FROM delivery_orders
+UNION ALL SELECT 'order_value', count(*) - count(order_value), count(DISTINCT order_value),
+       CAST(min(order_value) AS VARCHAR), CAST(max(order_value) AS VARCHAR), NULL FROM delivery_orders
+UNION ALL SELECT 'location', count(*) - count(location), count(DISTINCT location),
+       min(location), max(location), CAST(max(length(location)) AS INTEGER) FROM delivery_orders
+UNION ALL SELECT 'courier_id', count(*) - count(courier_id), count(DISTINCT courier_id),
+       min(courier_id), max(courier_id), CAST(max(length(courier_id)) AS INTEGER) FROM delivery_orders
+UNION ALL SELECT 'order_status', count(*) - count(order_status), count(DISTINCT order_status),
+       min(order_status), max(order_status), CAST(max(length(order_status)) AS INTEGER) FROM delivery_orders
+"""
+
+
 def identical_order_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of orders equal in every column but the id."""
     return quality.identical_order_rows(_orders(spark, base_dir))

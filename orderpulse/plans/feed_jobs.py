@@ -16,11 +16,78 @@ from orderpulse.sources.scratch import new_work_dir
 from orderpulse.sources.tables import ORDERS_TABLE, read_batches, read_feed, table_path
 
 
+# Distinct feed lines with trimmed texts, conformed values and one flag per rule.
+FLAGGED_LINES_SQL = r"""
+WITH lines AS (SELECT DISTINCT * FROM order_feed),
+trimmed AS (
+  SELECT *,
+         regexp_replace(order_time, '^\s+|\s+$', '', 'g') AS t_ot,
+         regexp_replace(delivery_time, '^\s+|\s+$', '', 'g') AS t_dt,
+         regexp_replace(order_value, '^\s+|\s+$', '', 'g') AS t_val,
+         lower(regexp_replace(order_status, '^\s+|\s+$', '', 'g')) AS t_st
+  FROM lines),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(t_ot, '(\d{4})-(\d{2})-(\d{2})[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.(\d{1,6}))?')
+         THEN try_strptime(split_part(replace(t_ot, 'T', ' '), '.', 1), '%Y-%m-%d %H:%M:%S')
+              + CASE WHEN substr(split_part(t_ot, '.', 2), 1, 1) >= '5' THEN INTERVAL 1 SECOND ELSE INTERVAL 0 SECOND END
+    END AS c_ot,
+    CASE WHEN regexp_full_match(t_dt, '(\d{4})-(\d{2})-(\d{2})[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.(\d{1,6}))?')
+         THEN try_strptime(split_part(replace(t_dt, 'T', ' '), '.', 1), '%Y-%m-%d %H:%M:%S')
+              + CASE WHEN substr(split_part(t_dt, '.', 2), 1, 1) >= '5' THEN INTERVAL 1 SECOND ELSE INTERVAL 0 SECOND END
+    END AS c_dt,
+    CASE WHEN regexp_full_match(t_val, '-?\d+(\.\d+)?') THEN TRY_CAST(t_val AS DECIMAL(10,2)) END AS c_val,
+    CASE t_st WHEN 'delivered' THEN 'Delivered' WHEN 'cancelled' THEN 'Cancelled' WHEN 'failed' THEN 'Failed' END AS c_st
+  FROM trimmed)
+SELECT *,
+  (order_time IS NOT NULL AND c_ot IS NULL) OR (delivery_time IS NOT NULL AND c_dt IS NULL)
+    OR (order_value IS NOT NULL AND c_val IS NULL) AS r_cast,
+  order_time IS NULL OR order_value IS NULL OR location IS NULL OR courier_id IS NULL OR order_status IS NULL AS r_null,
+  order_status IS NOT NULL AND c_st IS NULL AS r_status,
+  coalesce(length(location) > 100, false) OR coalesce(length(courier_id) > 20, false) AS r_length,
+  coalesce(c_dt <= c_ot, false) AS r_delivery,
+  coalesce(c_val <= 0, false) AS r_value
+FROM typed
+"""
+
+# Per batch: lines, lines breaking each rule, verdict.
+BATCH_VERDICTS_SQL = f"""
+SELECT batch_id, count(*) AS lines,
+       count(*) FILTER (WHERE r_cast) AS cast_error_lines,
+       count(*) FILTER (WHERE r_null) AS null_lines,
+       count(*) FILTER (WHERE r_status) AS status_lines,
+       count(*) FILTER (WHERE r_length) AS length_lines,
+       count(*) FILTER (WHERE r_delivery) AS delivery_order_lines,
+       count(*) FILTER (WHERE r_value) AS value_lines,
+       count(*) FILTER (WHERE r_cast OR r_null OR r_status OR r_length OR r_delivery OR r_value) = 0 AS accepted
+FROM ({FLAGGED_LINES_SQL}) GROUP BY batch_id
+"""
+
+# Conformed lines of accepted batches.
+ACCEPTED_LINES_SQL = f"""
+SELECT f.batch_id, f.seq, f.received_at, f.c_ot AS order_time, f.c_dt AS delivery_time, f.c_val AS order_value,
+       f.location, f.courier_id, coalesce(f.c_st, f.order_status) AS order_status
+FROM ({FLAGGED_LINES_SQL}) f JOIN ({BATCH_VERDICTS_SQL}) v USING (batch_id)
+WHERE v.accepted
+"""
+
+
 def conform_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed order rows from the raw feed, with per-line cast errors."""
     return feed.conform_order_feed(read_feed(spark, base_dir))
 
 
+CONFORM_ORDER_FEED_SQL = f"""
+SELECT batch_id, seq, received_at, c_ot AS order_time, c_dt AS delivery_time, c_val AS order_value,
+       location, courier_id, coalesce(c_st, order_status) AS order_status,
+       list_filter([CASE WHEN order_time IS NOT NULL AND c_ot IS NULL THEN 'order_time' END,
+                    CASE WHEN delivery_time IS NOT NULL AND c_dt IS NULL THEN 'delivery_time' END,
+                    CASE WHEN order_value IS NOT NULL AND c_val IS NULL THEN 'order_value' END],
+                   lambda x: x IS NOT NULL) AS cast_errors
+FROM ({FLAGGED_LINES_SQL})
+"""
+
+
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed lines missing a required field."""
     return feed.check_not_null(read_feed(spark, base_dir))
@@ -67,11 +134,21 @@ def check_delivery_after_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.check_delivery_after_order(read_feed(spark, base_dir))
 
 
+CHECK_DELIVERY_AFTER_ORDER_SQL = f"""
+SELECT batch_id, seq, c_ot AS order_time, c_dt AS delivery_time FROM ({FLAGGED_LINES_SQL}) WHERE c_dt <= c_ot
+"""
+
+
 def check_positive_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed lines with a zero or negative conformed amount."""
     return feed.check_positive_order_value(read_feed(spark, base_dir))
 
 
+CHECK_POSITIVE_ORDER_VALUE_SQL = f"""
+SELECT batch_id, seq, c_val AS order_value FROM ({FLAGGED_LINES_SQL}) WHERE c_val <= 0
+"""
+
+
 def feed_status_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every status spelling in the feed and what it maps to."""
     return feed.feed_status_spellings(read_feed(spark, base_dir))
@@ -91,11 +168,22 @@ def feed_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.feed_arrival_lag(read_feed(spark, base_dir))
 
 
+FEED_ARRIVAL_LAG_SQL = f"""
+SELECT batch_id, max(received_at) AS received_at, count(c_ot) AS timed_lines,
+       date_sub('minute', min(c_ot), max(received_at)) AS max_lag_minutes,
+       count(*) FILTER (WHERE c_ot < received_at - INTERVAL 24 HOUR) AS late_lines
+FROM ({FLAGGED_LINES_SQL}) GROUP BY batch_id
+"""
+
+
 def validate_feed_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdict and per-rule line counts for every received batch."""
     return batches.validate_feed_batches(read_feed(spark, base_dir))
 
 
+VALIDATE_FEED_BATCHES_SQL = BATCH_VERDICTS_SQL
+
+
 def quarantine_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of rejected batches with their reasons, written to a rejects table.
 
@@ -107,6 +195,18 @@ def quarantine_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(rejects_path)
 
 
+QUARANTINE_REJECTED_ROWS_SQL = f"""
+SELECT f.batch_id, f.seq, f.received_at, f.order_time, f.delivery_time, f.order_value, f.location, f.courier_id,
+       f.order_status,
+       list_filter([CASE WHEN r_cast THEN 'cast_error' END, CASE WHEN r_null THEN 'not_null' END,
+                    CASE WHEN r_status THEN 'status_domain' END, CASE WHEN r_length THEN 'text_length' END,
+                    CASE WHEN r_delivery THEN 'delivery_after_order' END, CASE WHEN r_value THEN 'positive_value' END],
+                   lambda x: x IS NOT NULL) AS reasons
+FROM ({FLAGGED_LINES_SQL}) f JOIN ({BATCH_VERDICTS_SQL}) v USING (batch_id)
+WHERE NOT v.accepted
+"""
+
+
 def batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Announced batches against received ones."""
     return batches.batch_reconciliation(read_feed(spark, base_dir), read_batches(spark, base_dir))
@@ -167,7 +267,24 @@ def reload_orders_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.reload_orders_from_feed(table, read_feed(spark, base_dir), quarantine_path=f"{work}/rejects")
 
 
+LOAD_FEED_APPEND_SQL = f"""
+SELECT (SELECT coalesce(max(order_id), 0) FROM delivery_orders)
+         + row_number() OVER (ORDER BY received_at, batch_id, seq) AS order_id,
+       order_time, delivery_time, order_value, location, courier_id, order_status
+FROM ({ACCEPTED_LINES_SQL})
+"""
+
+RELOAD_ORDERS_FROM_FEED_SQL = f"""
+SELECT row_number() OVER (ORDER BY received_at, batch_id, seq) AS order_id,
+       order_time, delivery_time, order_value, location, courier_id, order_status
+FROM ({ACCEPTED_LINES_SQL})
+"""
+
+
 def truncate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Empty the orders table; returns the row counts before and after."""
     table, _ = _table_over_orders(spark, base_dir, "truncate")
     return load.truncate_orders(table)
+
+
+TRUNCATE_ORDERS_SQL = "SELECT count(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after FROM delivery_orders"

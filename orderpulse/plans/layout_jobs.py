@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.operators import kpis, layout
+from orderpulse.plans.dashboard import KPI_REPORT_SQL
 from orderpulse.sources.scratch import new_work_dir
 from orderpulse.sources.tables import read_orders
 
@@ -73,3 +74,24 @@ def read_time_range(spark: SparkSession, base_dir: str, start: str = DEFAULT_STA
 def kpi_report_time_range(spark: SparkSession, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """The three KPIs over orders placed in [start, end), reading only the months it overlaps."""
     return kpis.kpi_report(read_time_range(spark, base_dir, start, end))
+
+
+_ORDER_COLUMNS_SQL = "order_id, order_time, delivery_time, order_value, location, courier_id, order_status"
+
+LAYOUT_BY_STATUS_SQL = f"SELECT {_ORDER_COLUMNS_SQL} FROM delivery_orders"
+LAYOUT_BY_LOCATION_SQL = LAYOUT_BY_STATUS_SQL
+LAYOUT_BY_COURIER_SQL = LAYOUT_BY_STATUS_SQL
+LAYOUT_BY_ORDER_TIME_SQL = (
+    f"SELECT {_ORDER_COLUMNS_SQL}, CAST(date_trunc('month', order_time) AS DATE) AS order_month FROM delivery_orders"
+)
+READ_STATUS_SLICE_SQL = f"SELECT {_ORDER_COLUMNS_SQL} FROM delivery_orders WHERE order_status = 'Failed'"
+READ_LOCATION_SLICE_SQL = f"SELECT {_ORDER_COLUMNS_SQL} FROM delivery_orders WHERE location = 'Quellmarsh Central'"
+READ_COURIER_SLICE_SQL = f"SELECT {_ORDER_COLUMNS_SQL} FROM delivery_orders WHERE courier_id = 'CR-00004'"
+READ_TIME_RANGE_SQL = (
+    f"SELECT {_ORDER_COLUMNS_SQL} FROM delivery_orders "
+    "WHERE order_time >= TIMESTAMP '2024-03-01 00:00:00' AND order_time < TIMESTAMP '2024-04-01 00:00:00'"
+)
+KPI_REPORT_TIME_RANGE_SQL = KPI_REPORT_SQL.replace(
+    "FROM delivery_orders",
+    "FROM delivery_orders WHERE order_time >= TIMESTAMP '2024-03-01 00:00:00' AND order_time < TIMESTAMP '2024-04-01 00:00:00'",
+)

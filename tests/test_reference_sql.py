@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from orderpulse.plans import dashboard, feed_jobs
+from orderpulse.plans import dashboard, feed_jobs, layout_jobs
 from tests.compare import assert_same
 
-MODULES = [dashboard, feed_jobs]
+MODULES = [dashboard, feed_jobs, layout_jobs]
 
 
 def _pairs():
