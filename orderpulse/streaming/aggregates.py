@@ -54,7 +54,8 @@ def running_kpis(lines: DataFrame) -> DataFrame:
     )
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock_instant(c: str) -> F.Column:
@@ -64,12 +65,12 @@ def wall_clock_instant(c: str) -> F.Column:
     epoch keeps the mapping independent of the session time zone (no
     daylight-saving gaps or overlaps).
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, F.col(c)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col(c)))
 
 
 def instant_wall_clock(c: F.Column) -> F.Column:
     """Inverse of ``wall_clock_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch_ntz())
 
 
 def hourly_outcomes(lines: DataFrame, late_drop_hours: int | None = None) -> DataFrame:
