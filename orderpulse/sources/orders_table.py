@@ -53,10 +53,17 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
 
 @dataclass
 class OrdersTable:
-    """A stored orders table rooted at ``root``."""
+    """A stored orders table rooted at ``root``.
+
+    One handle assumes it is the table's only writer: it remembers the
+    current generation and its committed loads between calls instead of
+    re-reading the markers, and refreshes them after each of its writes.
+    """
 
     spark: SparkSession
     root: str
+    _state: tuple | None = None
+    _loads: list | None = None
 
     # ----------------------------------------------------------------- layout
     def _gen_dir(self, g: int) -> str:
@@ -78,6 +85,7 @@ class OrdersTable:
         if table.generation() is not None:
             raise ValueError(f"an orders table already exists at {root}")
         table._commit_generation(0, base_path)
+        table.refresh()
         return table
 
     def generation(self) -> int | None:
@@ -110,11 +118,18 @@ class OrdersTable:
         return top + 1
 
     def _current(self) -> tuple[int, str | None, int | None]:
-        g = self.generation()
-        if g is None:
-            raise ValueError(f"no orders table at {self.root}")
-        row = self.spark.read.parquet(self._gen_dir(g)).first()
-        return g, row["base_path"], row["base_max_order_id"]
+        if self._state is None:
+            g = self.generation()
+            if g is None:
+                raise ValueError(f"no orders table at {self.root}")
+            row = self.spark.read.parquet(self._gen_dir(g)).first()
+            self._state = (g, row["base_path"], row["base_max_order_id"])
+        return self._state
+
+    def refresh(self) -> None:
+        """Forget remembered markers (after another writer changed the table)."""
+        self._state = None
+        self._loads = None
 
     # ----------------------------------------------------------------- ledger
     def ledger(self) -> DataFrame:
@@ -127,7 +142,9 @@ class OrdersTable:
 
     def _committed_loads(self) -> list[int]:
         # One entry per load run (not per row or batch), so this stays small.
-        return sorted(r["load"] for r in self.ledger().select("load").distinct().collect())
+        if self._loads is None:
+            self._loads = sorted(r["load"] for r in self.ledger().select("load").distinct().collect())
+        return self._loads
 
     def loaded_batches(self) -> DataFrame:
         """batch_id of every feed batch already loaded into the current generation."""
@@ -186,12 +203,14 @@ class OrdersTable:
         ledger_rows.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("overwrite").parquet(
             self._ledger_dir(g, load)
         )
+        self._loads = None
         return load
 
     def truncate(self) -> None:
         """Empty the table, keeping its schema; ids restart at 1."""
         self._current()
         self._commit_generation(self._next_generation(), None)
+        self.refresh()
 
     def replace(self, rows: DataFrame, ledger_rows: DataFrame, validate=None) -> None:
         """Replace all contents with ``rows``, only after they pass ``validate``.
@@ -210,3 +229,4 @@ class OrdersTable:
             self._ledger_dir(ng, 1)
         )
         self._commit_generation(ng, None)
+        self.refresh()
