@@ -133,3 +133,36 @@ def resent_batches(feed: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def sender_arrival_lag(feed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per sending system: batches received, their send-to-arrival delay, clock skew.
+
+    A batch's delay is the whole minutes from the manifest's ``sent_at`` to
+    the file's ``received_at``; ``skewed_batches`` counts batches stamped as
+    sent after they arrived. Only batches both announced and received count.
+    The feed is reduced to one row per batch before the join, so the join
+    carries batches, not lines.
+    """
+    arrived = feed.groupBy("batch_id").agg(F.max("received_at").alias("received_at"))
+    joined = batches.select("batch_id", "sender", "sent_at").join(arrived, "batch_id")
+    delay = F.timestamp_diff("MINUTE", F.col("sent_at"), F.col("received_at"))
+    return joined.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.percentile(delay, 0.5).alias("median_delay_mins"),
+        F.max(delay).alias("max_delay_mins"),
+        F.count(F.when(F.col("sent_at") > F.col("received_at"), F.lit(1))).alias("skewed_batches"),
+    )
+
+
+def accepted_lines_by_sender(feed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Accepted, conformed feed lines with the sending system of their batch.
+
+    Batches missing from the manifest get the sender ``unannounced``.
+    """
+    flagged = flagged_lines(feed)
+    lines = accepted_lines(flagged, batch_verdicts(flagged))
+    senders = batches.select("batch_id", "sender")
+    return lines.join(senders, "batch_id", "left").withColumn(
+        "sender", F.coalesce(F.col("sender"), F.lit("unannounced"))
+    )

@@ -118,6 +118,29 @@ def sla_breach_rate(df: DataFrame, limit_mins: int = 60) -> DataFrame:
     return agg.select("location", "timed_orders", "breached", percent("breached", "timed_orders").alias("breach_rate_pct"))
 
 
+def courier_sla_breach_rate(df: DataFrame, limit_mins: int = 60) -> DataFrame:
+    """Per courier: timed deliveries, those over ``limit_mins``, the share, and a rank.
+
+    ``rank`` orders couriers by breach rate, worst first (ties share a rank),
+    over one row per courier.
+    """
+    agg = timed_minutes(df).groupBy("courier_id").agg(
+        F.count(F.lit(1)).alias("timed_orders"),
+        F.count(F.when(F.col("processing_minutes") > F.lit(limit_mins), F.lit(1))).alias("breached"),
+    )
+    exact = (F.col("breached").cast("decimal(38,0)") * F.lit(10**18).cast("decimal(38,0)")) / F.col(
+        "timed_orders"
+    ).cast("decimal(20,0)")
+    w = Window.orderBy(F.col("_exact").desc())
+    return agg.withColumn("_exact", exact).select(
+        "courier_id",
+        "timed_orders",
+        "breached",
+        percent("breached", "timed_orders").alias("breach_rate_pct"),
+        F.rank().over(w).cast("int").alias("rank"),
+    )
+
+
 def processing_time_histogram(df: DataFrame, bucket_mins: int = 10) -> DataFrame:
     """Timed deliveries per bucket of processing minutes (rounded down)."""
     return (

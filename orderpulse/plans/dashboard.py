@@ -257,6 +257,19 @@ FROM (SELECT location, count(*) AS timed_orders, count(CASE WHEN {MINUTES_SQL} >
 """
 
 
+def courier_sla_breach_rate(spark: SparkSession, base_dir: str, limit_mins: int = 60) -> DataFrame:
+    """Share of each courier's timed deliveries over the time limit, ranked."""
+    return breakdowns.courier_sla_breach_rate(_orders(spark, base_dir), limit_mins)
+
+
+COURIER_SLA_BREACH_RATE_SQL = f"""
+SELECT courier_id, timed_orders, breached, {pct_sql('breached', 'timed_orders')} AS breach_rate_pct,
+       CAST(rank() OVER (ORDER BY CAST(breached AS DECIMAL(38,18)) / timed_orders DESC) AS INTEGER) AS rank
+FROM (SELECT courier_id, count(*) AS timed_orders, count(CASE WHEN {MINUTES_SQL} > 60 THEN 1 END) AS breached
+      FROM delivery_orders WHERE {TIMED_SQL} GROUP BY 1)
+"""
+
+
 def processing_time_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Timed deliveries per ten-minute bucket of processing time."""
     return breakdowns.processing_time_histogram(_orders(spark, base_dir))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderpulse.operators import batches, feed, load
+from orderpulse.operators import batches, feed, kpis, load
+from orderpulse.plans.sql import KPI_AGGREGATES_SQL, KPI_VALUES_SQL
 from orderpulse.sources.orders_table import OrdersTable
 from orderpulse.sources.scratch import new_work_dir
 from orderpulse.sources.tables import ORDERS_TABLE, read_batches, read_feed, table_path
@@ -237,6 +238,35 @@ GROUP BY batch_id HAVING max(c) > 1
 """
 
 
+def sender_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay from sending to arrival, and clock skew, per sending system."""
+    return batches.sender_arrival_lag(read_feed(spark, base_dir), read_batches(spark, base_dir))
+
+
+SENDER_ARRIVAL_LAG_SQL = """
+SELECT sender, count(*) AS batches,
+       quantile_cont(date_sub('minute', sent_at, received_at), 0.5) AS median_delay_mins,
+       max(date_sub('minute', sent_at, received_at)) AS max_delay_mins,
+       count(*) FILTER (WHERE sent_at > received_at) AS skewed_batches
+FROM feed_batches JOIN (SELECT batch_id, max(received_at) AS received_at FROM order_feed GROUP BY 1) USING (batch_id)
+GROUP BY sender
+"""
+
+
+def kpis_by_sender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three KPIs and status counts over accepted feed lines, per sending system."""
+    lines = batches.accepted_lines_by_sender(read_feed(spark, base_dir), read_batches(spark, base_dir))
+    return kpis.kpis_by(lines, ["sender"])
+
+
+KPIS_BY_SENDER_SQL = f"""
+SELECT sender, total_orders, delivered_orders, cancelled_orders, failed_orders, {KPI_VALUES_SQL}
+FROM (SELECT coalesce(m.sender, 'unannounced') AS sender, {KPI_AGGREGATES_SQL}
+      FROM ({ACCEPTED_LINES_SQL}) a LEFT JOIN feed_batches m USING (batch_id)
+      GROUP BY 1)
+"""
+
+
 def assign_order_ids(spark: SparkSession, base_dir: str, start: int = 1) -> DataFrame:
     """Consecutive new ids for every distinct feed line, in arrival order."""
     return batches.assign_order_ids(read_feed(spark, base_dir), start)
