@@ -1,19 +1,24 @@
 """Layout jobs: write a copy of the orders organised for one kind of read.
 
 Each layout job writes its copy under a fresh folder inside the session's
-shared checkpoint folder and returns the copy read back. The slice jobs
-write the matching layout and read one slice from it, so the plan shows
+shared checkpoint folder and returns the copy read back. The slice and
+time-range jobs read from a materialized layout of the stored orders, built
+on first use and reused while the source is unchanged, so the plan shows
 the pruning (``PartitionFilters`` or ``PushedFilters`` on the scan).
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.operators import kpis, layout
 from orderpulse.plans.dashboard import KPI_REPORT_SQL
-from orderpulse.sources.scratch import new_work_dir
-from orderpulse.sources.tables import read_orders
+from orderpulse.sources.scratch import new_work_dir, shared_dir
+from orderpulse.sources.tables import ORDERS_TABLE, read_orders, table_path
 
 DEFAULT_START = "2024-03-01 00:00:00"
 DEFAULT_END = "2024-04-01 00:00:00"
@@ -23,6 +28,41 @@ def _copy_path(spark: SparkSession, kind: str) -> str:
     return f"{new_work_dir(spark, 'layout')}/{kind}"
 
 
+def _layout_key(spark: SparkSession, base_dir: str) -> str:
+    """A name for the stored orders as they are now: their path and data files."""
+    files = sorted(read_orders(spark, base_dir).inputFiles())
+    digest = hashlib.sha256("\n".join([table_path(base_dir, ORDERS_TABLE), *files]).encode()).hexdigest()
+    return digest[:20]
+
+
+def materialized_layout(spark: SparkSession, base_dir: str, kind: str, build) -> str:
+    """Path of a reusable layout copy of the stored orders, built on first use.
+
+    Copies live under the shared checkpoint folder, named after the source's
+    path and file list. A copy is reused only when its row count (read from
+    Parquet footers) still equals the source's; otherwise a fresh copy is
+    written next to it. Reads that follow touch only the pruned files.
+    """
+    orders = read_orders(spark, base_dir)
+    root = f"{shared_dir(spark)}/orderpulse/layouts/{_layout_key(spark, base_dir)}/{kind}"
+    try:
+        if spark.read.parquet(root).count() == orders.count():
+            return root
+    except AnalysisException:
+        pass
+    path = f"{root}-{uuid.uuid4().hex[:8]}" if _exists(spark, root) else root
+    build(orders, path)
+    return path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def layout_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy partitioned by status."""
     return layout.layout_by_status(read_orders(spark, base_dir), _copy_path(spark, "by_status"))
@@ -45,29 +85,25 @@ def layout_by_order_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_status_slice(spark: SparkSession, base_dir: str, status: str = "Failed") -> DataFrame:
     """Orders of one status, read from the status layout."""
-    path = _copy_path(spark, "by_status")
-    layout.layout_by_status(read_orders(spark, base_dir), path)
+    path = materialized_layout(spark, base_dir, "by_status", layout.layout_by_status)
     return layout.read_status_slice(spark, path, status)
 
 
 def read_location_slice(spark: SparkSession, base_dir: str, location: str = "Quellmarsh Central") -> DataFrame:
     """Orders of one location, read from the location layout."""
-    path = _copy_path(spark, "by_location")
-    layout.layout_by_location(read_orders(spark, base_dir), path)
+    path = materialized_layout(spark, base_dir, "by_location", layout.layout_by_location)
     return layout.read_location_slice(spark, path, location)
 
 
 def read_courier_slice(spark: SparkSession, base_dir: str, courier_id: str = "CR-00004") -> DataFrame:
     """Orders of one courier, read from the courier layout."""
-    path = _copy_path(spark, "by_courier")
-    layout.layout_by_courier(read_orders(spark, base_dir), path)
+    path = materialized_layout(spark, base_dir, "by_courier", layout.layout_by_courier)
     return layout.read_courier_slice(spark, path, courier_id)
 
 
 def read_time_range(spark: SparkSession, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Orders placed in [start, end), read from the month layout."""
-    path = _copy_path(spark, "by_month")
-    layout.layout_by_order_time(read_orders(spark, base_dir), path)
+    path = materialized_layout(spark, base_dir, "by_month", layout.layout_by_order_time)
     return layout.read_time_range(spark, path, start, end)
 
 
