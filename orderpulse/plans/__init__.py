@@ -16,7 +16,9 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != mod.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            extra_have_defaults = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "base_dir"] and extra_have_defaults:
                 found[name] = fn
     return found
