@@ -184,6 +184,12 @@ class OrdersTable:
         data = self.spark.read.parquet(self._data_dir(g))
         return data.where(F.col("load").isin(loads)).select(*ORDER_COLUMNS)
 
+    def register(self, name: str = "orders") -> DataFrame:
+        """Expose the current contents to Spark SQL as a temporary view ``name``."""
+        rows = self.scan()
+        rows.createOrReplaceTempView(name)
+        return rows
+
     def read_load(self, load: int) -> DataFrame:
         """Rows written by one committed load of the current generation."""
         g, _, _ = self._current()

@@ -77,3 +77,10 @@ def test_table_over_stored_orders_reads_in_place(spark, sf0001):
     assert t.scan().count() == read_orders(spark, sf0001).count()
     top = read_orders(spark, sf0001).agg({"order_id": "max"}).first()[0]
     assert t.next_order_id() == top + 1
+
+
+def test_registered_view_answers_sql(spark, table):
+    load.load_feed_append(table, _feed(spark, {1: (0, 3, False)}))
+    table.register("orders_under_test")
+    n = spark.sql("SELECT count(*) AS n FROM orders_under_test WHERE order_status = 'Delivered'").first()["n"]
+    assert n == 3
