@@ -26,7 +26,10 @@ SEGMENT = "_segment"
 
 
 def _default_segments(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """The session's shuffle width, or the cluster's parallelism if larger."""
+    spark = df.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, width, spark.sparkContext.defaultParallelism)
 
 
 def range_segments(df: DataFrame, order_cols: Sequence[str | Column], num_segments: int | None = None) -> DataFrame:

@@ -79,12 +79,18 @@ class OrdersTable:
 
     # ------------------------------------------------------------ generations
     @classmethod
-    def create(cls, spark: SparkSession, root: str, base_path: str | None = None) -> "OrdersTable":
-        """Create the table, empty or adopting the Parquet table at ``base_path``."""
+    def create(
+        cls, spark: SparkSession, root: str, base_path: str | None = None, base_max_order_id: int | None = None
+    ) -> "OrdersTable":
+        """Create the table, empty or adopting the Parquet table at ``base_path``.
+
+        Adopting a table needs its largest order_id; pass ``base_max_order_id``
+        when it is known, otherwise the order_id column is scanned once.
+        """
         table = cls(spark, root.rstrip("/"))
         if table.generation() is not None:
             raise ValueError(f"an orders table already exists at {root}")
-        table._commit_generation(0, base_path)
+        table._commit_generation(0, base_path, base_max_order_id)
         table.refresh()
         return table
 
@@ -96,9 +102,8 @@ class OrdersTable:
         row = gens.agg(F.max("gen").alias("g")).first()
         return None if row is None or row["g"] is None else int(row["g"])
 
-    def _commit_generation(self, g: int, base_path: str | None) -> None:
-        base_max = None
-        if base_path:
+    def _commit_generation(self, g: int, base_path: str | None, base_max: int | None = None) -> None:
+        if base_path and base_max is None:
             base_max = self.spark.read.parquet(base_path).agg(F.max("order_id")).first()[0]
         marker = self.spark.createDataFrame([(base_path, base_max)], _GEN_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").parquet(self._gen_dir(g))
@@ -140,11 +145,25 @@ class OrdersTable:
             return self.spark.createDataFrame([], LEDGER_SCHEMA).withColumn("load", F.lit(None).cast("int"))
         return led
 
-    def _committed_loads(self) -> list[int]:
-        # One entry per load run (not per row or batch), so this stays small.
+    def _last_load(self) -> int:
+        """Number of the latest committed load of the current generation (0 if none)."""
         if self._loads is None:
-            self._loads = sorted(r["load"] for r in self.ledger().select("load").distinct().collect())
-        return self._loads
+            top = self.ledger().agg(F.max("load")).first()[0]
+            self._loads = [0 if top is None else int(top)]
+        return self._loads[0]
+
+    def _committed_data(self, g: int) -> DataFrame | None:
+        """Rows of the committed loads of generation ``g``.
+
+        Data folders without a ledger entry (a load that stopped between its
+        two writes) are left out by a semi-join on the ledger's load numbers;
+        the join on the partition column lets Spark prune folders at run time.
+        """
+        if self._last_load() == 0:
+            return None
+        data = self.spark.read.parquet(self._data_dir(g))
+        loads = self.ledger().select("load").distinct()
+        return data.join(loads, "load", "left_semi").select(*ORDER_COLUMNS)
 
     def loaded_batches(self) -> DataFrame:
         """batch_id of every feed batch already loaded into the current generation."""
@@ -164,10 +183,9 @@ class OrdersTable:
         parts = []
         if base_path:
             parts.append(self.spark.read.parquet(base_path).select(*ORDER_COLUMNS))
-        loads = self._committed_loads()
-        if loads:
-            data = self.spark.read.parquet(self._data_dir(g))
-            parts.append(data.where(F.col("load").isin(loads)).select(*ORDER_COLUMNS))
+        loaded = self._committed_data(g)
+        if loaded is not None:
+            parts.append(loaded)
         if not parts:
             return self.spark.createDataFrame([], ORDERS_SCHEMA)
         out = parts[0]
@@ -178,11 +196,8 @@ class OrdersTable:
     def appended(self) -> DataFrame:
         """Rows added by committed loads of the current generation (no base rows)."""
         g, _, _ = self._current()
-        loads = self._committed_loads()
-        if not loads:
-            return self.spark.createDataFrame([], ORDERS_SCHEMA)
-        data = self.spark.read.parquet(self._data_dir(g))
-        return data.where(F.col("load").isin(loads)).select(*ORDER_COLUMNS)
+        loaded = self._committed_data(g)
+        return self.spark.createDataFrame([], ORDERS_SCHEMA) if loaded is None else loaded
 
     def register(self, name: str = "orders") -> DataFrame:
         """Expose the current contents to Spark SQL as a temporary view ``name``."""
@@ -203,8 +218,7 @@ class OrdersTable:
         visible.
         """
         g, _, _ = self._current()
-        loads = self._committed_loads()
-        load = (max(loads) + 1) if loads else 1
+        load = self._last_load() + 1
         rows.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(self._data_dir(g, load))
         ledger_rows.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("overwrite").parquet(
             self._ledger_dir(g, load)
