@@ -15,20 +15,6 @@ from orderpulse.functions import canonical_status, names_where, parse_feed_time,
 from orderpulse.functions.text import parse_amount
 from orderpulse.schema import COURIER_MAX_CHARS, FEED_REQUIRED_COLUMNS, LOCATION_MAX_CHARS, RULES
 
-CONFORMED_COLUMNS = [
-    "batch_id",
-    "seq",
-    "received_at",
-    "order_time",
-    "delivery_time",
-    "order_value",
-    "location",
-    "courier_id",
-    "order_status",
-    "cast_errors",
-]
-
-
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per (batch_id, seq): copies of a re-landed file collapse.
 
@@ -104,8 +90,8 @@ def conform_order_feed(feed: DataFrame) -> DataFrame:
     return conform(distinct_lines(feed))
 
 
-def _null_columns(prefix: str = "") -> Column:
-    return names_where([(c, F.col(prefix + c).isNull()) for c in FEED_REQUIRED_COLUMNS])
+def _null_columns() -> Column:
+    return names_where([(c, F.col(c).isNull()) for c in FEED_REQUIRED_COLUMNS])
 
 
 def line_rule_flags(lines: DataFrame) -> DataFrame:

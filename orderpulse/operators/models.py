@@ -220,6 +220,7 @@ def courier_profile_clusters(df: DataFrame, k: int = 4, min_orders: int = 50, se
                 )
                 new_centers.append([float(far[c]) for c in SHARES])
         reassigned = points.withColumn("cluster", _assign(points, new_centers)).cache()
+        previous = assigned
         moved = (
             reassigned.alias("a")
             .join(assigned.alias("b"), "courier_id")
@@ -229,6 +230,7 @@ def courier_profile_clusters(df: DataFrame, k: int = 4, min_orders: int = 50, se
         )
         complete = len({r["cluster"] for r in reassigned.select("cluster").distinct().collect()}) == k_eff
         assigned, centers = reassigned, new_centers
+        previous.unpersist()
         if moved == 0 and complete and _is_mean_fixed(assigned, centers):
             break
     return assigned.select("courier_id", *SHARES, F.col("cluster").cast("int").alias("cluster"))
