@@ -46,7 +46,7 @@ def batch_verdicts(flagged: DataFrame) -> DataFrame:
 
 
 def validate_feed_batches(feed: DataFrame) -> DataFrame:
-    """Judge every received batch against the integrity rules."""
+    """Check every received batch against the integrity rules."""
     return batch_verdicts(flagged_lines(feed))
 
 

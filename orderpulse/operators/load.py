@@ -4,7 +4,7 @@ The load path of the order table, step by step:
 
 1. read the feed with its explicit all-text schema (``sources.tables``);
 2. collapse copies to distinct (batch_id, seq) lines and conform the text;
-3. judge each batch: it loads whole only if none of its lines breaks a rule;
+3. check each batch: it loads whole only if none of its lines breaks a rule;
 4. write rejected batches' lines, with reasons, to a quarantine table;
 5. skip batches the table's ledger already holds, so a rerun or a restart
    never loads a batch twice;
@@ -41,8 +41,8 @@ def write_quarantine(rejected: DataFrame, quarantine_path: str | None, mode: str
         rejected.write.mode(mode).parquet(quarantine_path)
 
 
-def judge(flagged: DataFrame, skip_batches: DataFrame | None = None):
-    """Judge batches of flagged lines; returns (accepted lines, rejected lines).
+def split_by_verdict(flagged: DataFrame, skip_batches: DataFrame | None = None):
+    """Check batches of flagged lines; returns (accepted lines, rejected lines).
 
     ``skip_batches`` (a one-column batch_id table, e.g. the ledger) removes
     batches that were loaded before.
@@ -64,7 +64,7 @@ def load_feed_append(
     """
     flagged = flagged_lines(feed).persist()
     try:
-        accepted, rejected = judge(flagged, table.loaded_batches())
+        accepted, rejected = split_by_verdict(flagged, table.loaded_batches())
         write_quarantine(rejected, quarantine_path, quarantine_mode)
         numbered = number_lines(accepted, start=table.next_order_id())
     finally:
@@ -91,7 +91,7 @@ def reload_orders_from_feed(table: OrdersTable, feed: DataFrame, quarantine_path
     """
     flagged = flagged_lines(feed).persist()
     try:
-        accepted, rejected = judge(flagged)
+        accepted, rejected = split_by_verdict(flagged)
         write_quarantine(rejected, quarantine_path)
         numbered = number_lines(accepted, start=1)
     finally:

@@ -92,7 +92,7 @@ def predict_order_outcome(df: DataFrame, cutoff: str = DEFAULT_CUTOFF, smoothing
 
 
 def courier_baseline_score(df: DataFrame, cutoff: str = DEFAULT_CUTOFF, smoothing: float = 10.0) -> DataFrame:
-    """Reference score: the courier's smoothed training miss rate (prior for unseen couriers)."""
+    """Baseline score: the courier's smoothed training miss rate (prior for unseen couriers)."""
     train, test = split_by_time(df, cutoff)
     train = train.withColumn("_y", _miss_label())
     prior = float(train.agg(F.avg("_y")).first()[0] or 0.5)
@@ -134,7 +134,7 @@ def predict_processing_minutes(df: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> D
 
 
 def location_median_baseline(df: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Reference prediction: the training median of the order's location."""
+    """Baseline prediction: the training median of the order's location."""
     train, test = split_by_time(df, cutoff)
     train_t = train.where(timed_condition()).select("location", processing_minutes().alias("_m"))
     overall = float(train_t.agg(_median("_m")).first()[0] or 0.0)

@@ -1,6 +1,6 @@
-"""Building blocks for the reference SQL kept beside the jobs.
+"""Building blocks for the DuckDB statements kept beside the jobs.
 
-The reference SQL states, in DuckDB's dialect over the tables registered as
+Each statement states, in DuckDB's dialect over the tables registered as
 views under their own names, what a job returns. Tests run both and compare.
 """
 

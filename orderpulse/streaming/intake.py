@@ -3,7 +3,7 @@
 Feed files land in a folder; ``read_feed_stream`` reads them as they arrive
 with the feed's explicit all-text schema. Each micro-batch is handled in
 ``foreachBatch`` as a static DataFrame, with the same batch-load code as the
-batch jobs (conform, judge every batch as a whole, quarantine rejects):
+batch jobs (conform, check every batch as a whole, quarantine rejects):
 
 - ``AcceptedLinesSink`` appends the conformed lines of accepted batches to a
   lines folder (one sub-folder per epoch) and records their batch ids in a

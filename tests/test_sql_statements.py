@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB."""
+"""Every job that has a DuckDB statement beside it returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
