@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderpulse.operators import breakdowns, couriers, kpis, ordered, quality, sketches, timeseries
 from orderpulse.plans.sql import (
     KPI_AGGREGATES_SQL,
-    KPI_VALUES_SQL,
     MINUTES_SQL,
     TIMED_SQL,
     kpis_by_sql,
