@@ -29,7 +29,11 @@ def _default_segments(df: DataFrame) -> int:
     """The session's shuffle width, or the cluster's parallelism if larger."""
     spark = df.sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, width, spark.sparkContext.defaultParallelism)
+    try:
+        parallelism = spark.sparkContext.defaultParallelism
+    except Exception:
+        parallelism = 1  # no local SparkContext (Spark Connect): the shuffle width decides
+    return max(1, width, parallelism)
 
 
 def range_segments(df: DataFrame, order_cols: Sequence[str | Column], num_segments: int | None = None) -> DataFrame:

@@ -37,7 +37,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     context has none yet.
     """
     path = shared_dir(spark)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) take the
+        # folder from spark.checkpoint.dir on the server side.
+        return path
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path
