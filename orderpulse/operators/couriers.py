@@ -120,3 +120,32 @@ def courier_longest_miss_streak(df: DataFrame, num_segments: int | None = None)
         F.coalesce(F.col("_best.len"), F.lit(0)).cast("bigint").alias("longest_streak"),
         F.col("_best.id").cast("bigint").alias("streak_start_order_id"),
     )
+
+
+def courier_shift_gaps(df: DataFrame, num_segments: int | None = None) -> DataFrame:
+    """Per courier and order date: orders, first and last order time, longest idle gap.
+
+    ``longest_gap_minutes`` is the most whole minutes between two consecutive
+    orders of the courier on that day, in (order_time, order_id) order; NULL
+    with a single order. Rows are range-partitioned on (courier, time, id)
+    so a busy courier spreads over several segments; the gap that crosses a
+    segment border is recovered from one summary row per (courier, segment).
+    """
+    base = df.select("courier_id", "order_time", "order_id")
+    seg = range_segments(base, ["courier_id", "order_time", "order_id"], num_segments)
+    piece = Window.partitionBy("courier_id", SEGMENT).orderBy("order_time", "order_id")
+    rows = seg.withColumn("_prev", F.lag("order_time").over(piece))
+    # Last order time of the courier's previous piece, for each piece's first row.
+    ends = seg.groupBy("courier_id", SEGMENT).agg(F.max_by("order_time", F.struct("order_time", "order_id")).alias("_last"))
+    before = Window.partitionBy("courier_id").orderBy(SEGMENT)
+    carried = ends.select("courier_id", SEGMENT, F.lag("_last").over(before).alias("_carry"))
+    rows = rows.join(carried, ["courier_id", SEGMENT]).withColumn("_prev", F.coalesce("_prev", "_carry"))
+    day = F.to_date("order_time")
+    same_day = F.to_date("_prev") == day
+    gap = F.when(same_day, F.timestamp_diff("MINUTE", F.col("_prev"), F.col("order_time")))
+    return rows.groupBy("courier_id", day.alias("order_date")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min("order_time").alias("first_order_time"),
+        F.max("order_time").alias("last_order_time"),
+        F.max(gap).alias("longest_gap_minutes"),
+    )

@@ -442,6 +442,22 @@ FROM p GROUP BY courier_id
 """
 
 
+def courier_shift_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per courier and day: orders, first and last order, longest idle gap."""
+    return couriers.courier_shift_gaps(_orders(spark, base_dir))
+
+
+COURIER_SHIFT_GAPS_SQL = """
+SELECT courier_id, order_date, count(*) AS orders, min(order_time) AS first_order_time,
+       max(order_time) AS last_order_time, max(gap) AS longest_gap_minutes
+FROM (SELECT courier_id, CAST(order_time AS DATE) AS order_date, order_time,
+             CASE WHEN CAST(prev AS DATE) = CAST(order_time AS DATE) THEN date_sub('minute', prev, order_time) END AS gap
+      FROM (SELECT *, lag(order_time) OVER (PARTITION BY courier_id ORDER BY order_time, order_id) AS prev
+            FROM delivery_orders))
+GROUP BY 1, 2
+"""
+
+
 def courier_longest_miss_streak(spark: SparkSession, base_dir: str) -> DataFrame:
     """Longest run of consecutive undelivered orders per courier."""
     return couriers.courier_longest_miss_streak(_orders(spark, base_dir))

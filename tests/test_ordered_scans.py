@@ -85,3 +85,28 @@ def test_late_entered_matches_walk(spark, segments):
         latest = r[1] if latest is None else max(latest, r[1])
     got = {r["order_id"]: r["lateness_minutes"] for r in ordered.late_entered_orders(df, num_segments=segments).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("segments", [1, 6])
+def test_shift_gaps_match_walk(spark, segments):
+    rows, df = _random_orders(spark, 300, 3, seed=200 + segments)
+    expected = {}
+    by_courier = {}
+    for r in rows:
+        by_courier.setdefault(r[5], []).append(r)
+    for c, rs in by_courier.items():
+        rs.sort(key=lambda r: (r[1], r[0]))
+        prev = None
+        for r in rs:
+            key = (c, r[1].date())
+            n, gap = expected.get(key, (0, None))
+            if prev is not None and prev.date() == r[1].date():
+                g = int((r[1] - prev).total_seconds() // 60)
+                gap = g if gap is None else max(gap, g)
+            expected[key] = (n + 1, gap)
+            prev = r[1]
+    got = {
+        (r["courier_id"], r["order_date"]): (r["orders"], r["longest_gap_minutes"])
+        for r in couriers.courier_shift_gaps(df, num_segments=segments).collect()
+    }
+    assert got == expected
