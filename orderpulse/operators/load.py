@@ -69,10 +69,15 @@ def load_feed_append(
         numbered = number_lines(accepted, start=table.next_order_id())
     finally:
         flagged.unpersist()
-    # The numbering is checkpointed, so these two writes see the same ids.
-    if numbered.limit(1).count() == 0:
-        return table.spark.createDataFrame([], table.scan().schema)
-    load = table.append(numbered.select(*ORDER_COLUMNS), _ledger_rows(numbered))
+    # The numbering is checkpointed, so both writes see the same ids; the
+    # numbered rows are kept for the second write instead of re-running the
+    # per-segment windows. A load with no accepted line writes no ledger
+    # rows, so it stays invisible and its number is used again.
+    numbered = numbered.persist()
+    try:
+        load = table.append(numbered.select(*ORDER_COLUMNS), _ledger_rows(numbered))
+    finally:
+        numbered.unpersist()
     return table.read_load(load)
 
 
@@ -96,7 +101,11 @@ def reload_orders_from_feed(table: OrdersTable, feed: DataFrame, quarantine_path
         numbered = number_lines(accepted, start=1)
     finally:
         flagged.unpersist()
-    table.replace(numbered.select(*ORDER_COLUMNS), _ledger_rows(numbered), validate=_validate_staged)
+    numbered = numbered.persist()
+    try:
+        table.replace(numbered.select(*ORDER_COLUMNS), _ledger_rows(numbered), validate=_validate_staged)
+    finally:
+        numbered.unpersist()
     return table.scan()
 
 
