@@ -95,6 +95,25 @@ def hourly_order_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def location_hourly_load(df: DataFrame) -> DataFrame:
+    """Per location and hour of day: orders, distinct couriers, orders per courier.
+
+    Shows where couriers are short at peak hours. The distinct count is exact;
+    Spark computes it in two aggregation steps (per location, hour and courier
+    first), so a hot location is pre-aggregated before its shuffle.
+    """
+    agg = df.groupBy("location", F.hour("order_time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("courier_id").alias("couriers")
+    )
+    return agg.select(
+        "location",
+        "hour_of_day",
+        "orders",
+        "couriers",
+        exact_ratio("orders", "couriers", out="decimal(18,2)").alias("orders_per_courier"),
+    )
+
+
 def order_value_by_status(df: DataFrame) -> DataFrame:
     """Count, exact total and mean order value per stored status."""
     agg = df.groupBy("order_status").agg(

@@ -230,6 +230,19 @@ FROM delivery_orders GROUP BY 1, 2
 """
 
 
+def location_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, couriers and orders per courier per location and hour of day."""
+    return breakdowns.location_hourly_load(_orders(spark, base_dir))
+
+
+LOCATION_HOURLY_LOAD_SQL = f"""
+SELECT location, hour_of_day, orders, couriers, {ratio_sql('orders', 'couriers')} AS orders_per_courier
+FROM (SELECT location, CAST(hour(order_time) AS INTEGER) AS hour_of_day, count(*) AS orders,
+             count(DISTINCT courier_id) AS couriers
+      FROM delivery_orders GROUP BY 1, 2)
+"""
+
+
 def order_value_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, total and mean order value per status."""
     return breakdowns.order_value_by_status(_orders(spark, base_dir))
