@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderpulse.sources.scratch import ensure_checkpoint_dir, new_work_dir
 from orderpulse.sources.tables import table_path
@@ -28,3 +33,30 @@ def pinned(df: DataFrame) -> DataFrame:
     """A small intermediate result, computed now and checkpointed."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+#: Slots of ``rows_with_ids``: one bit each, 1 MB in all, however many ids.
+SLOTS = 1 << 23
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` whose id may be in ``ids``: all that are, and a few others.
+
+    Ids are marked in a bitmap of fixed size that every task gets, so wide
+    rows are dropped before a shuffle instead of after it. The more ids there
+    are, the fewer rows are dropped; a join must still decide.
+    """
+    slot = F.pmod(F.xxhash64(id_col), F.lit(SLOTS))
+    marked = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).alias("part"))
+    parts = marked.agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(32767)).alias("bits")).collect()
+    bits = np.zeros(SLOTS // 8, dtype=np.uint8)
+    for p in parts:
+        bits[p.part * 4096 : (p.part + 1) * 4096] = np.frombuffer(bytes(p.bits), dtype=np.uint8)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(batch.num_columns - 1).to_numpy()
+            wanted = (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(wanted.astype(bool)))
+
+    return rows.withColumn("_slot", slot).mapInArrow(keep, rows.schema)
