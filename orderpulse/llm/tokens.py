@@ -15,8 +15,10 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Words a task remembers before it starts afresh (about 150 MB).
-MEMO_WORDS = 700_000
+#: Words a task remembers (about 70 MB). Then it forgets all but the short
+#: ones, which make up most of any text.
+MEMO_WORDS = 300_000
+SHORT_WORD = 6
 #: How GPT-2 style tokenizers cut a text before merging.
 BYTE_LEVEL_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Stands for the end of a word; no word that is encoded here holds it.
@@ -79,7 +81,10 @@ class SpacedWordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMO_WORDS:
-            self.clear()
+            for long in [w for w in self if len(w) > SHORT_WORD]:
+                del self[long]
+            if len(self) > MEMO_WORDS // 2:
+                self.clear()
         body = word.rstrip(string.punctuation)
         run = body.lower() if body.isascii() else self.normalize(body)
         if run.isalpha() and max(run) < "ɐ":

@@ -15,7 +15,7 @@ import pyarrow as pa
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Bytes of text handled at a time; a longer single text is handled whole.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
