@@ -107,7 +107,11 @@ def remove_repeats(documents: DataFrame, *, id_col: str = "doc_id", text_col: st
     halves = summary.where(F.col("doc").isNotNull()).select(
         "doc", F.explode(F.arrays_zip("starts", "halves")).alias("h")
     ).select("doc", F.col("h.starts").alias("start"), F.col("h.halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("half")
+    # Kept on its own, so that the join can split a half that very many documents share.
+    shared = stored(
+        halves.groupBy("half").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("half"),
+        "repeated-halves",
+    )
     around = stored(
         halves.join(shared, "half", "left_semi").groupBy("doc").agg(F.collect_set("start").alias("halves")), "shared-halves"
     )
