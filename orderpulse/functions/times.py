@@ -16,13 +16,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def elapsed(start, end, step: str = "interval '1' minute") -> Column:
+    """Whole steps of an interval from ``start`` to ``end``, truncated toward zero.
+
+    The difference of two wall-clock times is taken as it is. Functions that
+    go through a zoned timestamp shift times inside a daylight-saving gap.
+    """
+    return F.call_function("div", _col(end) - _col(start), F.expr(step))
+
+
 def processing_minutes(order_time="order_time", delivery_time="delivery_time") -> Column:
     """Whole minutes from order to delivery, truncated toward zero.
 
     80 seconds give 1 and minus 90 seconds give -1; NULL without a delivery
     time. Each row is truncated on its own, before any averaging.
     """
-    return F.timestamp_diff("MINUTE", _col(order_time), _col(delivery_time))
+    return elapsed(order_time, delivery_time)
 
 
 def parse_feed_time(text, trimmed: bool = False) -> Column:

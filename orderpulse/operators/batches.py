@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderpulse.functions.times import elapsed
 from orderpulse.operators.feed import broken_rules, distinct_lines, line_rule_flags
 from orderpulse.operators.ordered import global_row_number
 from orderpulse.schema import ORDER_COLUMNS, RULES
@@ -47,7 +48,8 @@ def batch_verdicts(flagged: DataFrame) -> DataFrame:
 
 def validate_feed_batches(feed: DataFrame) -> DataFrame:
     """Check every received batch against the integrity rules."""
-    return batch_verdicts(flagged_lines(feed))
+    # Verdicts need no text: flag every line first, then drop copies by key and flags.
+    return batch_verdicts(line_rule_flags(feed).select("batch_id", "seq", *RULES).distinct())
 
 
 def _with_verdict(flagged: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def number_lines(lines: DataFrame, start: int | Column = 1, num_segments: int |
 
 def assign_order_ids(feed: DataFrame, start: int = 1, num_segments: int | None = None) -> DataFrame:
     """New order ids for every distinct feed line, whatever its content."""
-    lines = distinct_lines(feed).select("batch_id", "seq", "received_at")
+    lines = feed.select("batch_id", "seq", "received_at").distinct()
     return number_lines(lines, start, num_segments).select("batch_id", "seq", "order_id")
 
 
@@ -146,7 +148,7 @@ def sender_arrival_lag(feed: DataFrame, batches: DataFrame) -> DataFrame:
     """
     arrived = feed.groupBy("batch_id").agg(F.max("received_at").alias("received_at"))
     joined = batches.select("batch_id", "sender", "sent_at").join(arrived, "batch_id")
-    delay = F.timestamp_diff("MINUTE", F.col("sent_at"), F.col("received_at"))
+    delay = elapsed("sent_at", "received_at")
     return joined.groupBy("sender").agg(
         F.count(F.lit(1)).alias("batches"),
         F.percentile(delay, 0.5).alias("median_delay_mins"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpulse.functions.times import elapsed
 from orderpulse.functions import status_is
 from orderpulse.operators.kpis import order_date
 from orderpulse.operators.ordered import SEGMENT, range_segments
@@ -142,7 +143,7 @@ def courier_shift_gaps(df: DataFrame, num_segments: int | None = None) -> DataFr
     rows = rows.join(carried, ["courier_id", SEGMENT]).withColumn("_prev", F.coalesce("_prev", "_carry"))
     day = F.to_date("order_time")
     same_day = F.to_date("_prev") == day
-    gap = F.when(same_day, F.timestamp_diff("MINUTE", F.col("_prev"), F.col("order_time")))
+    gap = F.when(same_day, elapsed("_prev", "order_time"))
     return rows.groupBy("courier_id", day.alias("order_date")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.min("order_time").alias("first_order_time"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderpulse.functions.times import elapsed
 from orderpulse.functions import canonical_status, names_where, parse_feed_time, trim_space
 from orderpulse.functions.text import parse_amount
 from orderpulse.schema import COURIER_MAX_CHARS, FEED_REQUIRED_COLUMNS, LOCATION_MAX_CHARS, RULES
@@ -206,7 +207,7 @@ def feed_arrival_lag(feed: DataFrame, late_hours: int = 24) -> DataFrame:
         "batch_id",
         "received_at",
         "timed_lines",
-        F.timestamp_diff("MINUTE", F.col("_first"), F.col("received_at")).alias("max_lag_minutes"),
+        elapsed("_first", "received_at").alias("max_lag_minutes"),
         "late_lines",
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderpulse.sources.scratch import ensure_checkpoint_dir
 
 
-def courier_location_components(df: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def courier_location_components(df: DataFrame) -> DataFrame:
     """Per courier: its component (smallest location text in it) and the component's size."""
     ensure_checkpoint_dir(df.sparkSession)
     edges = (
@@ -30,7 +30,7 @@ def courier_location_components(df: DataFrame, max_rounds: int = 1000) -> DataFr
     loc_label = edges.select("location").distinct().withColumn("label", F.col("location"))
     loc_label = loc_label.checkpoint(eager=True)
     courier_label = None
-    for _ in range(max_rounds):
+    while True:
         courier_label = (
             edges.join(loc_label, "location").groupBy("courier_id").agg(F.min("label").alias("label")).checkpoint(eager=True)
         )

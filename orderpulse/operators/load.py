@@ -14,10 +14,19 @@ The load path of the order table, step by step:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.operators.batches import accepted_lines, batch_verdicts, flagged_lines, number_lines, rejected_lines
+from orderpulse.operators.batches import (
+    accepted_lines,
+    batch_verdicts,
+    flagged_lines,
+    number_lines,
+    rejected_lines,
+    validate_feed_batches,
+)
+from orderpulse.operators.kpis import kpi_aggregates, kpi_values
 from orderpulse.operators.quality import audit_stored_orders
 from orderpulse.schema import ORDER_COLUMNS
 from orderpulse.sources.orders_table import OrdersTable
@@ -36,8 +45,17 @@ def _ledger_rows(numbered: DataFrame) -> DataFrame:
 
 
 def write_quarantine(rejected: DataFrame, quarantine_path: str | None, mode: str = "append") -> None:
-    """Write rejected lines with their reasons to the quarantine table."""
+    """Write rejected lines with their reasons to the quarantine table.
+
+    Appending skips batches that the table already holds, so a rerun adds nothing.
+    """
     if quarantine_path:
+        if mode == "append":
+            try:
+                held = rejected.sparkSession.read.parquet(quarantine_path).select("batch_id").distinct()
+                rejected = rejected.join(held, "batch_id", "left_anti").select(rejected.columns)
+            except AnalysisException:
+                pass  # the first rejects
         rejected.write.mode(mode).parquet(quarantine_path)
 
 
@@ -109,6 +127,45 @@ def reload_orders_from_feed(table: OrdersTable, feed: DataFrame, quarantine_path
     return table.scan()
 
 
+def create_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Create the orders table at ``root``, or replace the one there with an empty one.
+
+    Returns one row per column: position, column_name, data_type, required and
+    table_rows, the new table's row count.
+    """
+    table = OrdersTable(spark, root)
+    if table.generation() is None:
+        table = OrdersTable.create(spark, root)
+    else:
+        table.truncate()
+    rows = table.scan().count()
+    columns = [
+        (i, f.name, f.dataType.simpleString(), f.name != "delivery_time", rows)
+        for i, f in enumerate(table.scan().schema.fields, 1)
+    ]
+    return spark.createDataFrame(
+        columns, "position int, column_name string, data_type string, required boolean, table_rows bigint"
+    )
+
+
+def rebuild_dashboard(spark: SparkSession, root: str, feed: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """Create the table afresh, load the feed into it and report its KPIs in one row."""
+    create_orders(spark, root)
+    stored = reload_orders_from_feed(OrdersTable(spark, root), feed, quarantine_path)
+    verdicts = validate_feed_batches(feed).agg(
+        F.count(F.when(F.col("accepted"), 1)).alias("accepted_batches"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("rejected_batches"),
+    )
+    return verdicts.crossJoin(stored.agg(*kpi_aggregates())).select(  # one row each
+        "accepted_batches",
+        "rejected_batches",
+        F.col("total_orders").alias("total_rows_inserted"),
+        "delivered_orders",
+        "cancelled_orders",
+        *kpi_values(),
+    )
+
+
 def truncate_orders(table: OrdersTable) -> DataFrame:
     """Empty the table keeping its schema; returns (rows_before, rows_after)."""
     spark = table.spark

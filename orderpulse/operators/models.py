@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions import processing_minutes
@@ -74,12 +74,14 @@ def predict_order_outcome(df: DataFrame, cutoff: str = DEFAULT_CUTOFF, smoothing
     train, test = split_by_time(df, cutoff)
     train = train.withColumn("_y", _miss_label())
     prior = train.agg(F.avg("_y")).first()[0]
-    prior = 0.5 if prior is None else float(prior)
+    if prior is None:  # nothing to learn from
+        return test.select("order_id", F.lit(0.5).alias("p_not_delivered"))
+    prior = float(prior)
     train = train.withColumn("_hour", F.hour("order_time"))
     encodings = [
         (["courier_id"], smoothed_rate(train, ["courier_id"], prior, smoothing, "courier_rate"), "courier_rate"),
         (["location"], smoothed_rate(train, ["location"], prior, smoothing, "location_rate"), "location_rate"),
-        (["_hour"], smoothed_rate(train, ["_hour"], prior, smoothing, "hour_rate"), "hour_rate"),
+        (["_hour"], F.broadcast(smoothed_rate(train, ["_hour"], prior, smoothing, "hour_rate")), "hour_rate"),
     ]
     feature_cols = ["f_courier", "f_location", "f_hour", "f_value", "f_night"]
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
@@ -104,12 +106,13 @@ def _median(c: str) -> Column:
     return F.median(c)
 
 
-def predict_processing_minutes(df: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def predict_processing_minutes(df: DataFrame, cutoff: str = DEFAULT_CUTOFF, few_orders: float = 50.0) -> DataFrame:
     """Predicted processing minutes of later delivered orders.
 
     An additive median model: the training median of the order's location
-    plus the shift of its hour of day from the overall median. Medians
-    minimise absolute error and resist the long tail of durations. Trained
+    plus what orders of the same hour of day typically take beyond their
+    location's median. That shift is shrunk where an hour has few orders.
+    Medians minimise absolute error and resist the long tail. Trained
     on timed deliveries placed before ``cutoff``; scored rows use only
     order_time and location.
     """
@@ -119,7 +122,9 @@ def predict_processing_minutes(df: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> D
     overall = train_t.agg(_median("_m")).first()[0]
     overall = 0.0 if overall is None else float(overall)
     by_loc = train_t.groupBy("location").agg(_median("_m").alias("_loc_med"))
-    by_hour = train_t.groupBy("_hour").agg((_median("_m") - F.lit(overall)).alias("_hour_shift"))
+    rest = train_t.join(by_loc, "location").withColumn("_rest", F.col("_m") - F.col("_loc_med"))
+    weight = F.count(F.lit(1)) / (F.count(F.lit(1)) + F.lit(few_orders))
+    by_hour = F.broadcast(rest.groupBy("_hour").agg((_median("_rest") * weight).alias("_hour_shift")))  # 24 rows
     targets = test.where(timed_condition()).select("order_id", "location", F.hour("order_time").alias("_hour"))
     return (
         targets.join(by_loc, "location", "left")
@@ -179,15 +184,16 @@ def _assign(points: DataFrame, centers: list[list[float]]) -> Column:
     return best
 
 
-def courier_profile_clusters(df: DataFrame, k: int = 4, min_orders: int = 50, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+def courier_profile_clusters(df: DataFrame, k: int = 4, min_orders: int = 50, seed: int = 7) -> DataFrame:
     """Couriers grouped into ``k`` clusters by their outcome mix.
 
     MLlib's k-means (k-means|| initialisation) gives the starting centroids;
     Lloyd rounds then run until no courier changes cluster, so the result is
     a fixed point: each centroid is the mean of its members and each courier
-    sits with its nearest centroid. An emptied cluster is re-seeded with the
-    courier farthest from its own centroid. Only the k centroids reach the
-    driver each round.
+    sits with its nearest centroid. Emptied clusters are re-seeded with the
+    mixes farthest from their own centroids. With no more distinct mixes than
+    clusters, each mix is a cluster and couriers with equal mixes fill the
+    others. Only the k centroids reach the driver each round.
     """
     points = courier_shares(df, min_orders).cache()
     n_points = points.count()
@@ -195,6 +201,8 @@ def courier_profile_clusters(df: DataFrame, k: int = 4, min_orders: int = 50, se
         points.unpersist()
         return points.withColumn("cluster", F.lit(None).cast("int"))
     k_eff = min(k, n_points)
+    if points.select(*SHARES).distinct().limit(k_eff + 1).count() <= k_eff:
+        return _one_cluster_per_mix(points, k_eff)
     if k_eff == 1:
         mean = points.agg(*[F.avg(c).alias(c) for c in SHARES]).first()
         centers = [[float(mean[c]) for c in SHARES]]
@@ -205,20 +213,14 @@ def courier_profile_clusters(df: DataFrame, k: int = 4, min_orders: int = 50, se
     while len(centers) < k_eff:
         centers.append(centers[-1])
     assigned = points.withColumn("cluster", _assign(points, centers))
-    for _ in range(max_rounds):
+    while True:
         stats = {r["cluster"]: r for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in SHARES], F.count(F.lit(1)).alias("n")).collect()}
+        farthest = assigned.select(*SHARES, _own_distance(centers).alias("_d")).distinct().orderBy(F.desc("_d"), *SHARES)
+        spare = iter(farthest.limit(k_eff - len(stats)).collect() if len(stats) < k_eff else [])
         new_centers = []
         for i in range(k_eff):
-            if i in stats:
-                new_centers.append([float(stats[i][c]) for c in SHARES])
-            else:
-                far = (
-                    assigned.withColumn("_d", _own_distance(centers))
-                    .orderBy(F.col("_d").desc(), "courier_id")
-                    .select(*SHARES)
-                    .first()
-                )
-                new_centers.append([float(far[c]) for c in SHARES])
+            center = stats[i] if i in stats else next(spare)
+            new_centers.append([float(center[c]) for c in SHARES])
         reassigned = points.withColumn("cluster", _assign(points, new_centers)).cache()
         previous = assigned
         moved = (
@@ -236,6 +238,19 @@ def courier_profile_clusters(df: DataFrame, k: int = 4, min_orders: int = 50, se
     return assigned.select("courier_id", *SHARES, F.col("cluster").cast("int").alias("cluster"))
 
 
+def _one_cluster_per_mix(points: DataFrame, k: int) -> DataFrame:
+    """Clusters 0 to k-1, none empty, for at most ``k`` distinct mixes."""
+    mix = F.dense_rank().over(Window.orderBy(*SHARES)) - 1
+    copy = F.row_number().over(Window.partitionBy(*SHARES).orderBy("courier_id"))
+    ranked = points.withColumn("_mix", mix).withColumn("_copy", copy)
+    extra = F.row_number().over(Window.orderBy(F.col("_copy") == 1, "courier_id"))
+    distinct = F.max("_mix").over(Window.partitionBy()) + 1
+    spread = ranked.withColumn("_own", distinct + extra - 1).select(
+        "courier_id", *SHARES, F.when((F.col("_copy") > 1) & (F.col("_own") < k), F.col("_own")).otherwise(F.col("_mix")).alias("cluster")
+    )
+    return spread.withColumn("cluster", F.col("cluster").cast("int"))
+
+
 def _own_distance(centers: list[list[float]]) -> Column:
     d = F.lit(0.0)
     for i, c in enumerate(centers):

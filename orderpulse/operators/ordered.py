@@ -20,6 +20,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpulse.functions.times import elapsed
 from orderpulse.sources.scratch import ensure_checkpoint_dir
 
 SEGMENT = "_segment"
@@ -114,5 +115,5 @@ def late_entered_orders(df: DataFrame, num_segments: int | None = None) -> DataF
     return scanned.where(F.col("_latest_before") > F.col("order_time")).select(
         "order_id",
         "order_time",
-        F.timestamp_diff("MINUTE", F.col("order_time"), F.col("_latest_before")).alias("lateness_minutes"),
+        elapsed("order_time", "_latest_before").alias("lateness_minutes"),
     )

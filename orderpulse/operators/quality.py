@@ -8,6 +8,8 @@ violation list is a pass.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import unicodedata
 
 import pandas as pd
@@ -66,21 +68,14 @@ def audit_stored_orders(df: DataFrame) -> DataFrame:
     return row_level.unionByName(pk).distinct()
 
 
-def _as_text(field: T.StructField, c: Column) -> Column:
-    if isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    return c.cast("string")
-
-
 def data_quality_profile(df: DataFrame) -> DataFrame:
     """One row per column: nulls, exact distinct values, range and text length.
 
     Text compares byte for byte (code-point order for min and max);
     timestamps are written ``yyyy-MM-dd HH:mm:ss``, decimals with their two
-    places. Two aggregation passes: one for counts, ranges and lengths, and
-    one holding only the exact distinct counts (mixing the two makes Spark
-    expand every row once per distinct column for all aggregates). Both
-    results are seven-row tables joined on the column name.
+    places. Counts, ranges and lengths take one pass. Each exact distinct count
+    reads its own column alone: several in one aggregate would make Spark copy
+    every row once per column.
     """
     fields = [df.schema[c] for c in ORDER_COLUMNS]
     aggs = []
@@ -101,23 +96,17 @@ def data_quality_profile(df: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.col(f"{f.name}__nulls").cast("bigint").alias("null_count"),
-                _as_text(f, F.col(f"{f.name}__min")).alias("min_value"),
-                _as_text(f, F.col(f"{f.name}__max")).alias("max_value"),
+                F.col(f"{f.name}__min").cast("string").alias("min_value"),
+                F.col(f"{f.name}__max").cast("string").alias("max_value"),
                 chars.cast("int").alias("max_chars"),
             )
         )
     ranges = wide.select(F.inline(F.array(*rows)))
-    distinct_wide = df.agg(*[F.count_distinct(f.name).alias(f.name) for f in fields])
-    distinct_long = distinct_wide.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("bigint").alias("distinct_count"))
-                    for f in fields
-                ]
-            )
-        )
-    )
+    distinct_counts = [
+        df.agg(F.count_distinct(f.name).alias("distinct_count")).select(F.lit(f.name).alias("column_name"), "distinct_count")
+        for f in fields
+    ]
+    distinct_long = reduce(DataFrame.unionByName, distinct_counts)
     return ranges.join(distinct_long, "column_name").select(
         "column_name", "null_count", "distinct_count", "min_value", "max_value", "max_chars"
     )

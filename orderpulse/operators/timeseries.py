@@ -52,18 +52,21 @@ def kpi_anomaly_days(df: DataFrame, lookback_days: int = 28, min_baseline_days:
     The baseline of date d is the daily ratios of dates with orders among
     d - lookback_days .. d - 1. Days with at least ``min_baseline_days``
     baseline dates are reported; a day is an anomaly when its ratio is more
-    than ``z`` population standard deviations from the baseline mean.
+    than ``z`` population standard deviations from the baseline mean. Where all
+    baseline ratios are equal, that ratio is the mean and the deviation is 0.
     """
     daily = daily_counts(df).withColumn("ratio", F.col("delivered") / F.col("orders")).withColumn(
         "_day", _day_number(F.col("order_date"))
     )
     w = Window.orderBy("_day").rangeBetween(-lookback_days, -1)
+    lowest = F.min("ratio").over(w)
+    flat = lowest == F.max("ratio").over(w)
     with_base = daily.select(
         "order_date",
         "ratio",
         F.count("ratio").over(w).alias("_n"),
-        F.avg("ratio").over(w).alias("baseline_mean"),
-        F.stddev_pop("ratio").over(w).alias("baseline_sd"),
+        F.when(flat, lowest).otherwise(F.avg("ratio").over(w)).alias("baseline_mean"),
+        F.when(flat, 0.0).otherwise(F.stddev_pop("ratio").over(w)).alias("baseline_sd"),
     ).where(F.col("_n") >= F.lit(min_baseline_days))
     return with_base.select(
         "order_date",

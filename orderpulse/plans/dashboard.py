@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderpulse.operators import breakdowns, couriers, kpis, ordered, quality, sketches, timeseries
+from orderpulse.operators import breakdowns, couriers, diagnosis, kpis, ordered, quality, sketches, timeseries
 from orderpulse.plans.sql import (
     KPI_AGGREGATES_SQL,
     MINUTES_SQL,
@@ -338,6 +338,21 @@ WHERE rank <= 3
 """
 
 
+def courier_repeat_failures(spark: SparkSession, base_dir: str, min_failures: int = 2) -> DataFrame:
+    """Couriers whose failed orders cluster at one location, with rates that tell courier from address."""
+    return diagnosis.courier_repeat_failures(read_orders(spark, base_dir), min_failures)
+
+
+def fulfillment_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's change in fulfillment rate by location: delivery there, or its share of orders."""
+    return diagnosis.fulfillment_change_drivers(read_orders(spark, base_dir))
+
+
+def location_peak_open_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most orders under way at once at each location, and when."""
+    return diagnosis.location_peak_open_orders(read_orders(spark, base_dir))
+
+
 def delivered_without_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered orders with no delivery time."""
     return breakdowns.delivered_without_time(_orders(spark, base_dir))

@@ -311,6 +311,18 @@ FROM ({ACCEPTED_LINES_SQL})
 """
 
 
+def create_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace a table holding the stored orders with an empty typed one; returns its columns."""
+    table, _ = _table_over_orders(spark, base_dir, "create")
+    return load.create_orders(spark, table.root)
+
+
+def rebuild_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create the table afresh, load the feed into it and report its KPIs."""
+    work = new_work_dir(spark, "rebuild")
+    return load.rebuild_dashboard(spark, f"{work}/orders", read_feed(spark, base_dir), f"{work}/rejects")
+
+
 def truncate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Empty the orders table; returns the row counts before and after."""
     table, _ = _table_over_orders(spark, base_dir, "truncate")

@@ -9,11 +9,11 @@ the pruning (``PartitionFilters`` or ``PushedFilters`` on the scan).
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderpulse.operators import kpis, layout
 from orderpulse.plans.dashboard import KPI_REPORT_SQL
@@ -29,19 +29,19 @@ def _copy_path(spark: SparkSession, kind: str) -> str:
 
 
 def _layout_key(spark: SparkSession, base_dir: str) -> str:
-    """A name for the stored orders as they are now: their path and data files."""
-    files = sorted(read_orders(spark, base_dir).inputFiles())
-    digest = hashlib.sha256("\n".join([table_path(base_dir, ORDERS_TABLE), *files]).encode()).hexdigest()
-    return digest[:20]
+    """A name for the stored orders as they are now: each file's path, size and time of change."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(base_dir, ORDERS_TABLE))
+    state = F.concat_ws(" ", "path", "length", F.unix_micros("modificationTime"))
+    return files.agg(F.sha2(F.array_join(F.sort_array(F.collect_list(state)), "\n"), 256)).first()[0][:20]
 
 
 def materialized_layout(spark: SparkSession, base_dir: str, kind: str, build) -> str:
     """Path of a reusable layout copy of the stored orders, built on first use.
 
     Copies live under the shared checkpoint folder, named after the source's
-    path and file list. A copy is reused only when its row count (read from
-    Parquet footers) still equals the source's; otherwise a fresh copy is
-    written next to it. Reads that follow touch only the pruned files.
+    files' paths, sizes and times of change, so a rewritten source gets a new
+    copy. One that a stopped job left incomplete has fewer rows than the source
+    and is not used either; a fresh copy is written next to it. Reads that follow touch only the pruned files.
     """
     orders = read_orders(spark, base_dir)
     root = f"{shared_dir(spark)}/orderpulse/layouts/{_layout_key(spark, base_dir)}/{kind}"

@@ -145,6 +145,11 @@ class OrdersTable:
             return self.spark.createDataFrame([], LEDGER_SCHEMA).withColumn("load", F.lit(None).cast("int"))
         return led
 
+    @staticmethod
+    def _commit_ledger(ledger_rows: DataFrame, path: str) -> None:
+        """Write a load's ledger as one file, which appears whole or not at all."""
+        ledger_rows.select(*[f.name for f in LEDGER_SCHEMA.fields]).coalesce(1).write.mode("overwrite").parquet(path)
+
     def _last_load(self) -> int:
         """Number of the latest committed load of the current generation (0 if none)."""
         if self._loads is None:
@@ -220,9 +225,7 @@ class OrdersTable:
         g, _, _ = self._current()
         load = self._last_load() + 1
         rows.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(self._data_dir(g, load))
-        ledger_rows.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("overwrite").parquet(
-            self._ledger_dir(g, load)
-        )
+        self._commit_ledger(ledger_rows, self._ledger_dir(g, load))
         self._loads = None
         return load
 
@@ -245,8 +248,6 @@ class OrdersTable:
         staged = self.spark.read.parquet(self._data_dir(ng, 1)).select(*ORDER_COLUMNS)
         if validate is not None:
             validate(staged)
-        ledger_rows.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("overwrite").parquet(
-            self._ledger_dir(ng, 1)
-        )
+        self._commit_ledger(ledger_rows, self._ledger_dir(ng, 1))
         self._commit_generation(ng, None)
         self.refresh()

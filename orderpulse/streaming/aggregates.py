@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderpulse.functions.times import elapsed
 from orderpulse.functions import exact_ratio, percent, processing_minutes
 from orderpulse.operators.kpis import timed_condition
 from orderpulse.schema import CANCELLED, DELIVERED
@@ -65,7 +66,7 @@ def wall_clock_instant(c: str) -> F.Column:
     epoch keeps the mapping independent of the session time zone (no
     daylight-saving gaps or overlaps).
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col(c)))
+    return F.timestamp_micros(elapsed(_epoch_ntz(), c, "interval '0.000001' second"))
 
 
 def instant_wall_clock(c: F.Column) -> F.Column:

@@ -62,6 +62,15 @@ def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
         return False
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a finished file, not just a folder."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def _epoch_dir(root: str, epoch: int) -> str:
     return f"{root}/e{epoch:012d}"
 
@@ -92,16 +101,17 @@ class AcceptedLinesSink:
         spark = micro_batch.sparkSession
         out = _epoch_dir(self.lines_dir, epoch_id)
         ledger = _epoch_dir(self.ledger_dir, epoch_id)
-        if not _exists(spark, out, ACCEPTED_LINES_SCHEMA):
+        # The ledger's single file marks the epoch as written. Without it, what
+        # a stopped run has left of the lines is written over.
+        if not _committed(spark, ledger):
             flagged = flagged_lines(micro_batch)
             verdicts = batch_verdicts(flagged).join(self.seen_batches(spark), "batch_id", "left_anti")
             if self.quarantine_path:
                 write_quarantine(rejected_lines(flagged, verdicts), _epoch_dir(self.quarantine_path, epoch_id), "overwrite")
             lines = accepted_lines(flagged, verdicts)
             lines.select(*[f.name for f in ACCEPTED_LINES_SCHEMA.fields]).write.mode("overwrite").parquet(out)
-        # The ledger follows the committed lines of this epoch.
-        committed = spark.read.schema(ACCEPTED_LINES_SCHEMA).parquet(out)
-        committed.select("batch_id").distinct().write.mode("overwrite").parquet(ledger)
+            written = spark.read.schema(ACCEPTED_LINES_SCHEMA).parquet(out)
+            written.select("batch_id").distinct().coalesce(1).write.mode("overwrite").parquet(ledger)
 
 
 class OrdersTableSink:
