@@ -74,15 +74,24 @@ def global_row_number(
 
     ``order_cols`` must order the rows totally (no two rows equal on all of
     them), which makes the numbering independent of how the input is split.
+    The rows are shuffled once, into sorted ranges.
     """
-    seg = range_segments(df, order_cols, num_segments)
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(num_segments or _default_segments(df), *order_cols).sortWithinPartitions(*order_cols)
+    # The generated id holds the partition in its upper bits and the row's
+    # position there, from 0, in the lower 33; sorted ranges need no window.
+    placed = ranged.withColumn("_place", F.monotonically_increasing_id())
+    seg = (
+        placed.select("*", F.shiftright("_place", 33).cast("int").alias(SEGMENT))
+        .withColumn("_place", F.col("_place").bitwiseAND((1 << 33) - 1))
+        .checkpoint(eager=True)
+    )
     offsets = _segment_offsets(seg, F.lit(1), "count")
-    w = Window.partitionBy(SEGMENT).orderBy(*order_cols)
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         seg.join(F.broadcast(offsets), SEGMENT)
-        .withColumn(name, (F.row_number().over(w) + F.coalesce(F.col("_before"), F.lit(0)) + start_col - 1).cast("bigint"))
-        .drop(SEGMENT, "_before")
+        .withColumn(name, (F.col("_place") + F.coalesce(F.col("_before"), F.lit(0)) + start_col).cast("bigint"))
+        .drop(SEGMENT, "_before", "_place")
     )
 
 
