@@ -27,8 +27,7 @@ from orderpulse.llm.tables import pinned, read_table, stored
 
 ENTITY = re.compile(
     r"""
-    (?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)
-  | (?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b["']?\s*[:=]\s*["']?)(?P<secret>[\w+/=-]{12,})
+    (?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b["']?\s*[:=]\s*["']?)(?P<secret>[\w+/=-]{12,})
   | \b(?P<key>(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{30,}|sk-[0-9A-Za-z_-]{20,}|[0-9a-f]{32,})\b
   | \b(?P<iban>[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]{4}){3,7}(?:[ ]?[0-9A-Z]{1,3})?)\b
   | (?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))(?!\w|\.[0-9])
@@ -40,8 +39,12 @@ ENTITY = re.compile(
     """,
     re.X,
 )
-#: A text without any of these holds no entity.
-HINT = re.compile(r"[0-9@]|(?i:token|secret|passw|key)|M[rs]|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Госпо|Κύρι|Κυρία")
+#: What follows the local part of a mail address.
+MAIL_HOST = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
+DIGIT = re.compile("[0-9]")
+#: A text without a digit, one of these titles, or one of these words in any case holds no entity but mail addresses.
+TITLES = ("Mr", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Госпо", "Κύρι", "Κυρία")
+SECRET_WORDS = ("token", "secret", "passw", "key")
 # Given names by gender and script.
 GIVEN = {
     ("mr", "latin"): "Adam Bruno Carlos David Erik Felix Henri Ivan Jonas Leo Martin Oscar Paul Simon Thomas Victor".split(),
@@ -59,6 +62,8 @@ LETTERS = {
 }
 #: Kinds whose surrogates must stay distinct; a given name may be shared.
 MARKED = ("email", "secret", "key", "iban", "ip", "card", "phone", "id", "surname")
+#: Kinds that ``ENTITY`` finds as one value; a name may have two.
+SINGLE = MARKED[1:-1]
 
 
 def _script(word: str) -> str:
@@ -66,18 +71,43 @@ def _script(word: str) -> str:
     return "cyrillic" if "а" <= first <= "я" else "greek" if "ά" <= first <= "ώ" else "latin"
 
 
+def _mail(text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the first mail address from ``at`` on.
+
+    The local part is read backwards from the @, so a long run of letters
+    without one costs nothing.
+    """
+    for host in MAIL_HOST.finditer(text, at):
+        start = host.start()
+        while start > at and (text[start - 1].isalnum() or text[start - 1] in "_.%+-"):
+            start -= 1
+        if start < host.start():
+            return start, host.end()
+    return None
+
+
 def _entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, kind, value) of each entity; a name may give two."""
-    if not HINT.search(text):
-        return
-    for found in ENTITY.finditer(text):
-        for kind in MARKED[:-1]:
-            if found[kind]:
-                yield *found.span(kind), kind, found[kind]
-        if found["surname"]:
-            if found["given"]:
-                yield *found.span("given"), "given mr" if found["mr"] else "given ms", found["given"]
-            yield *found.span("surname"), "surname", found["surname"]
+    mail = _mail(text, 0) if "@" in text else None
+    others = DIGIT.search(text) or any(t in text for t in TITLES) or any(w in text.lower() for w in SECRET_WORDS)
+    found = ENTITY.search(text) if others else None
+    while mail or found:
+        if mail and (not found or mail[0] <= found.start()):
+            start, end = mail
+            yield start, end, "email", text[start:end]
+        else:
+            end = found.end()
+            for kind in SINGLE:
+                if found[kind]:
+                    yield *found.span(kind), kind, found[kind]
+            if found["surname"]:
+                if found["given"]:
+                    yield *found.span("given"), "given mr" if found["mr"] else "given ms", found["given"]
+                yield *found.span("surname"), "surname", found["surname"]
+        if mail and mail[0] < end:
+            mail = _mail(text, end)
+        if found and found.start() < end:
+            found = ENTITY.search(text, end)
 
 
 def canonical(kind: str, value: str) -> str:

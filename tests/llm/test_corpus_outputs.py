@@ -129,6 +129,15 @@ def test_surrogates_are_consistent_and_of_the_same_format(spark):
     assert pseudonymise(table.limit(0), "key").isEmpty()
 
 
+def test_long_runs_without_spaces_are_searched_once(spark):
+    """A made-up address behind two million characters that could begin one."""
+    run = "a-1" * 500_000 + "-" * 500_000
+    rows = [(1, f"{run} jo@mail.example.com"), (2, "z5" * 250_000)]
+    got = {r.doc_id: r for r in pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert got[1].text.startswith(run + " ") and not got[1].text.endswith("jo@mail.example.com")
+    assert (got[1].n_replaced, got[2].n_replaced, got[2].text) == (1, 0, rows[1][1])
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     """Made-up addresses so short that many first surrogates fall together."""
     letters = "abcdefghijklmnopqrst"
