@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm.tables import read_table, stored
+from orderpulse.llm.tables import pinned, read_table, stored
 from orderpulse.llm.tokens import BYTE_LEVEL_CUTS, merge_table, tokenizer_path, tokenizer_text
 from orderpulse.sources.scratch import new_work_dir
 
-CACHE_SCHEMA = "version string, digest string, n_tokens long"
+CACHE_SCHEMA = "version string, digest binary, n_tokens long"
 
 
 def count_tokens(
@@ -42,7 +42,7 @@ def count_tokens(
     spec = tokenizer_text(tokenizer)
     version = hashlib.sha256(spec.encode()).hexdigest()
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = documents.select(F.col(id_col).alias("doc"), text.alias("text"), F.sha2(text, 256).alias("digest"))
+    rows = documents.select(F.col(id_col).alias("doc"), text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
     content = stored(rows.select("doc", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "digests")
 
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("ignore").parquet(cache)
@@ -56,14 +56,16 @@ def count_tokens(
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
     same = (rows.digest == missing.digest) & rows.doc.eqNullSafe(missing["first"])
-    counted = rows.join(missing, same, "left_semi").select("digest", "text").mapInArrow(encode, "digest string, n_tokens long")
+    counted = rows.join(missing, same, "left_semi").select("digest", "text").mapInArrow(encode, "digest binary, n_tokens long")
     counted.dropDuplicates(["digest"]).select(F.lit(version).alias("version"), "digest", "n_tokens").write.mode(
         "append"
     ).parquet(cache)
 
     counts = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("version") == version)
-    # Two runs at once may both have appended a text.
-    counts = counts.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    # Two runs at once may both have appended a text. Counts are computed before
+    # the join, as Spark splits a text's many copies over tasks only if both
+    # sides of the join are plain shuffles.
+    counts = pinned(counts.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
     return content.join(counts, "digest").select(
         F.col("doc").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
