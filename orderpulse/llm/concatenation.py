@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderpulse.llm.tables import pinned, read_table, stored
+from orderpulse.llm.tables import few_at_a_time, pinned, read_table, stored
 from orderpulse.llm.tokens import SpacedWordIds, tokenizer_path, tokenizer_text
 
 
@@ -35,7 +35,7 @@ def pack(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, task, total = SpacedWordIds(spec), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             ids = [words.encode(text or "") + end for text in batch.column("text").to_pylist()]
             before = []
             for one in ids:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderpulse.llm.tables import pinned, read_table, rows_with_ids, stored
+from orderpulse.llm.tables import few_at_a_time, pinned, read_table, rows_with_ids, stored
 from orderpulse.llm.word_hashes import mix, text_blocks, windows
 
 TREES = 16
@@ -154,7 +154,7 @@ def link_duplicates(
     doc_type = rows.schema["doc"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             out = []
             for shingles in _sets(batch, shingle_words):
                 total, mixed = shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
@@ -203,7 +203,7 @@ def link_duplicates(
     members = candidates.select("doc").union(candidates.select("other")).distinct()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             sets = [s.view(np.int64) for s in _sets(batch, shingle_words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(sets, pa.list_(pa.int64()))], ["doc", "shingles"])
 

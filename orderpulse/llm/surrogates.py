@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm.tables import pinned, read_table, stored
+from orderpulse.llm.tables import few_at_a_time, pinned, read_table, stored
 
 ENTITY = re.compile(
     r"""
@@ -225,7 +225,7 @@ def pseudonymise(documents: DataFrame, key: str, *, id_col: str = "doc_id", text
     doc_type = documents.schema[id_col].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             found = [
                 (i, kind, canonical(kind, value))
                 for i, text in enumerate(batch.column("text").to_pylist())
@@ -253,7 +253,7 @@ def pseudonymise(documents: DataFrame, key: str, *, id_col: str = "doc_id", text
     place = rest.index(text_col)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             texts, counts = [], []
             for text, new in zip(batch.column(place).to_pylist(), batch.column(len(rest)).to_pylist()):
                 table = {(e["kind"], e["name"]): e["new"] for e in new or ()}

@@ -35,6 +35,13 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def few_at_a_time(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds what it makes of few texts only."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 #: Slots of ``rows_with_ids``: one bit each, 1 MB in all, however many ids.
 SLOTS = 1 << 23
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm.tables import pinned, read_table, stored
+from orderpulse.llm.tables import few_at_a_time, pinned, read_table, stored
 from orderpulse.llm.tokens import BYTE_LEVEL_CUTS, merge_table, tokenizer_path, tokenizer_text
 from orderpulse.sources.scratch import new_work_dir
 
@@ -51,7 +51,7 @@ def count_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = merge_table(spec, BYTE_LEVEL_CUTS)
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             counts = [len(merges.encode(t, allowed_special="all")) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
