@@ -63,9 +63,10 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
 
 def _signature(shingles: np.ndarray) -> tuple[bytes, bytes]:
     """Paths of all trees (two bytes a value) and a sketch (two bits a value)."""
-    values = minhash(shingles)
-    bits = np.unpackbits(mix(values.astype(np.uint64)).astype(np.uint8)[:, None], axis=1)[:, :2]
-    return (values >> np.uint32(16)).astype(">u2").tobytes(), np.packbits(bits).tobytes()
+    # The smallest values of long texts all start with zeros, so they are mixed first.
+    values = mix(minhash(shingles).astype(np.uint64))
+    bits = np.unpackbits(values.astype(np.uint8)[:, None], axis=1)[:, :2]
+    return (values >> np.uint64(48)).astype(">u2").tobytes(), np.packbits(bits).tobytes()
 
 
 def _matches(left: np.ndarray, right: np.ndarray) -> np.ndarray:

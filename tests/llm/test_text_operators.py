@@ -7,8 +7,10 @@ import re
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from orderpulse.llm.decontamination import contamination
-from orderpulse.llm.forest_dedup import link_duplicates
+from orderpulse.llm.forest_dedup import _signature, link_duplicates
 from orderpulse.llm.quality_rules import judge, text_statistics
 from orderpulse.llm.substring_dedup import remove_repeats
 
@@ -105,6 +107,15 @@ def test_near_duplicates_reach_the_smallest_id(texts, documents, no_documents):
     assert link_duplicates(no_documents).isEmpty()
 
 
+def test_paths_tell_very_long_texts_apart():
+    draw = np.random.default_rng(3)
+    first, other = (draw.integers(0, 1 << 63, 300_000, dtype=np.uint64) for _ in range(2))
+    near = np.concatenate([first[:290_000], other[:10_000]])
+    a, b, c = (np.frombuffer(_signature(s)[0], dtype=">u2") for s in (first, near, other))
+    assert (a == b).mean() > 0.8
+    assert (a == c).mean() < 0.1
+
+
 def test_text_statistics(texts, documents):
     expected = []
     for doc, text in texts:
