@@ -12,6 +12,12 @@ Neighbours that look alike by their MinHash values become candidate links. The
 best two of each set are confirmed on the full shingle sets; after the
 confirmed ones have been joined into components, so are all other candidates
 that would link two different components.
+
+In a crowd of texts from one template, neighbours are too many and look too
+much alike for that. All texts that have a candidate or stand in a crowd are
+therefore also joined exactly, across components, on their rarest shingles:
+sets that overlap enough must share one of those, and what the template gives
+to everyone is not among them.
 """
 
 from __future__ import annotations
@@ -33,6 +39,11 @@ REACH = 96
 _random = np.random.default_rng(20_240_101)
 FACTORS = _random.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32) | np.uint32(1)
 SHIFTS = _random.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
+#: Texts that share a path so far with more than ``REACH`` others stand in a crowd.
+#: Two that overlap by 80% share four values in one of 16 trees but for 2 in 10,000.
+CROWD_DEPTH = 4
+#: Shingles are counted in so many slots, to tell the common from the rare.
+COUNT_SLOTS = 1 << 18
 PAIR_BITS = np.uint64(0x5555555555555555)
 
 
@@ -77,19 +88,37 @@ def _matches(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(least: int):
-    """Task code: each set's most similar neighbour before and after it in the order."""
+    """Task code: each set's most similar neighbour before and after it in the order.
+
+    A set in a crowd, which may have others like it out of reach, is also
+    returned as its own neighbour.
+    """
+
+    def crowded(docs: pa.Array, places: np.ndarray) -> pa.RecordBatch:
+        own = docs.take(pa.array(np.unique(places)))
+        return pa.RecordBatch.from_arrays([own, own, pa.array(np.zeros(len(own), dtype=np.int64))], ["doc", "other", "score"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
         for batch in batches:
-            groups = np.frombuffer(b"".join(batch.column("region").to_pylist()), dtype=">u4").astype(np.int64)
+            if batch.num_rows == 0:
+                continue
+            places = np.frombuffer(b"".join(batch.column("region").to_pylist()), dtype=[("tree", ">u2"), ("path", ">u8")])
+            trees, paths = places["tree"].astype(np.int64), places["path"].astype(np.uint64)
+            groups = (trees << 16) | (paths >> np.uint64(48)).astype(np.int64)
             sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(groups), -1)
             ids = np.arange(len(groups))
             docs = batch.column("doc")
-            if tail is not None:
+            if tail is None:
+                # A crowd may go on in the task before, and in the one after.
+                yield crowded(docs, np.flatnonzero((paths[:REACH] == paths[0]) & (trees[:REACH] == trees[0])))
+            else:
                 groups, sketches = np.concatenate([tail[0], groups]), np.concatenate([tail[1], sketches])
                 docs = pa.concat_arrays([tail[2], docs])
+                trees, paths = np.concatenate([tail[3], trees]), np.concatenate([tail[4], paths])
                 ids = np.arange(len(groups))
+            far = np.flatnonzero((paths[:-REACH] == paths[REACH:]) & (trees[:-REACH] == trees[REACH:]))
+            yield crowded(docs, np.concatenate([far, far + REACH]))
             best = np.full((2, len(ids)), least - 1)
             partner = np.zeros((2, len(ids)), dtype=np.int64)
             near = ids
@@ -109,11 +138,63 @@ def _neighbours(least: int):
                     [docs.take(pa.array(found)), docs.take(pa.array(partner[side][found])), pa.array(best[side][found])],
                     ["doc", "other", "score"],
                 )
-            tail = groups[-REACH:], sketches[-REACH:], docs[-REACH:]
+            tail = groups[-REACH:], sketches[-REACH:], docs[-REACH:], trees[-REACH:], paths[-REACH:]
+        if tail is not None:
+            _, _, docs, trees, paths = tail
+            yield crowded(docs, np.flatnonzero((paths == paths[-1]) & (trees == trees[-1])))
 
     return find
 
 
+def _overlapping(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) from different components that may overlap by ``percent``.
+
+    With shingles in one order, rarest first, such sets share one among the
+    first few. Where it stands bounds what they can share after it.
+    """
+    doc_type = sets.schema["doc"].dataType.simpleString()
+    slot = F.col("shingle").bitwiseAND(COUNT_SLOTS - 1).alias("slot")
+    slots = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot).count().toArrow()
+    counts = np.zeros(COUNT_SLOTS, dtype=np.int64)
+    counts[slots.column("slot").to_numpy()] = slots.column("count").to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_at_a_time(batches):
+            first, sizes = [], []
+            for shingles in batch.column("shingles"):
+                values = shingles.values.to_numpy()
+                order = np.lexsort((values, counts[values & (COUNT_SLOTS - 1)]))
+                sizes.append(len(values))
+                first.append(values[order[: len(values) + 1 + int(-percent * len(values) // 100)]])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("component"), pa.array(sizes, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
+                ["doc", "component", "size", "first"],
+            )
+
+    known = sets.join(groups, sets.doc == groups.node, "left").select("doc", F.coalesce("component", "doc").alias("component"), "shingles")
+    entries = stored(
+        known.mapInArrow(rarest, f"doc {doc_type}, component {doc_type}, size long, first array<long>").select(
+            "doc", "component", "size", F.posexplode("first").alias("place", "shingle")
+        ),
+        "rare-shingles",
+    )
+    # Most shingles occur in one component only and can link nothing.
+    spread = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    entries = stored(entries.join(spread, "shingle", "left_semi"), "shared-shingles")
+    # The smaller set of a pair must share one of even fewer.
+    small = entries.where((100 + percent) * (F.col("size") - F.col("place")) >= 2 * percent * F.col("size")).alias("s")
+    large = entries.alias("l")
+    s, t = (lambda c: F.col(f"s.{c}")), (lambda c: F.col(f"l.{c}"))
+    possible = (
+        (s("shingle") == t("shingle"))
+        & (s("component") != t("component"))
+        & ((s("size") < t("size")) | ((s("size") == t("size")) & (s("doc") < t("doc"))))
+        & ((100 + percent) * F.least(s("size") - s("place"), t("size") - t("place")) >= percent * (s("size") + t("size")))
+    )
+    pairs = small.join(large, possible)
+    return pairs.select(F.least(s("doc"), t("doc")).alias("a"), F.greatest(s("doc"), t("doc")).alias("b")).distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node each node of (a, b) can reach.
 
@@ -188,7 +269,7 @@ def link_duplicates(
         .repartitionByRange("tree", "path", "doc")
         .sortWithinPartitions("tree", "path", "doc")
         .select(
-            F.concat(F.unhex(F.lpad(F.hex("tree"), 4, "0")), F.substring("path", 1, 2)).alias("region"), "sketch", "doc"
+            F.concat(F.unhex(F.lpad(F.hex("tree"), 4, "0")), F.substring("path", 1, 2 * CROWD_DEPTH)).alias("region"), "sketch", "doc"
         )
     )
     # Two bits agree by chance in a quarter of the values that differ. The
@@ -196,12 +277,13 @@ def link_duplicates(
     alike = percent / 100 - 0.15
     least = round(TREES * DEPTH * (alike + (1 - alike) / 4))
     found = ordered.mapInArrow(_neighbours(least), f"doc {doc_type}, other {doc_type}, score long")
-    candidates = pinned(found.groupBy("doc", "other").agg(F.max("score").alias("score")))
+    near = pinned(found.groupBy("doc", "other").agg(F.max("score").alias("score")))
+    candidates = near.where("doc <> other")
     rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("score"), "other"))
     pair = [F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")]
     best = candidates.withColumn("rank", rank).where("rank <= 2").select(*pair).distinct()
 
-    members = candidates.select("doc").union(candidates.select("other")).distinct()
+    members = near.select("doc").union(near.select("other")).distinct()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_at_a_time(batches):
@@ -238,7 +320,11 @@ def link_duplicates(
     )
     more = pinned(confirmed(across))
     if not more.isEmpty():
-        groups = components(links.unionByName(more))
+        links = links.unionByName(more)
+        groups = components(links)
+    rest = pinned(confirmed(_overlapping(sets, groups, percent)))
+    if not rest.isEmpty():
+        groups = components(links.unionByName(rest))
 
     linked = classes.join(groups, F.col("first") == F.col("node"), "left").select(
         "key", F.coalesce("component", "first").alias("component_id")

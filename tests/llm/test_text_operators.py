@@ -107,6 +107,17 @@ def test_near_duplicates_reach_the_smallest_id(texts, documents, no_documents):
     assert link_duplicates(no_documents).isEmpty()
 
 
+def test_near_duplicates_inside_a_crowd_from_one_template(spark):
+    template = [f"t{i}" for i in range(87)]
+    rows = [(i, " ".join(template + [f"w{i}x{k}" for k in range(13)])) for i in range(1500)]
+    # Any two texts are 77% alike; these few pairs share four more words, which makes 83%.
+    pairs = {i: i + 700 for i in range(0, 600, 50)}
+    for a, b in pairs.items():
+        rows[b] = b, " ".join(template + [f"w{a}x{k}" for k in range(4)] + [f"w{b}x{k}" for k in range(9)])
+    found = link_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1).collect()
+    assert {r.component_id: r.doc_id for r in found if not r.kept} == pairs
+
+
 def test_paths_tell_very_long_texts_apart():
     draw = np.random.default_rng(3)
     first, other = (draw.integers(0, 1 << 63, 300_000, dtype=np.uint64) for _ in range(2))
