@@ -60,10 +60,10 @@ LETTERS = {
     "cyrillic": ("аеиоуя", "бвгдзклмнпрстфх"),
     "greek": ("αεηιουω", "βγδζθκλμνπρστφχ"),
 }
-#: Kinds whose surrogates must stay distinct; a given name may be shared.
-MARKED = ("email", "secret", "key", "iban", "ip", "card", "phone", "id", "surname")
 #: Kinds that ``ENTITY`` finds as one value; a name may have two.
-SINGLE = MARKED[1:-1]
+SINGLE = ("secret", "key", "iban", "ip", "card", "phone", "id")
+#: The country code of a phone number, which its surrogate keeps.
+COUNTRY = re.compile(r"\+[0-9]{1,3}(?=[ .(-])")
 
 
 def _script(word: str) -> str:
@@ -113,7 +113,9 @@ def _entities(text: str) -> Iterator[tuple[int, int, str, str]]:
 def canonical(kind: str, value: str) -> str:
     """What all spellings of an entity have in common."""
     if kind in ("phone", "card", "id"):
-        return re.sub(r"[^0-9]", "", value)
+        country = COUNTRY.match(value) if kind == "phone" else None
+        digits = re.sub(r"[^0-9]", "", value[country.end() :] if country else value)
+        return f"{country[0]} {digits}" if country else digits
     if kind == "iban":
         return value.replace(" ", "")
     return value if kind in ("secret", "key") else value.lower()
@@ -157,8 +159,9 @@ def surrogate(key: bytes, kind: str, name: str, attempt: int = 0) -> str:
     if kind == "iban":
         return name[:2] + "".join(map(_like, name[2:], draws))
     if kind.startswith("given"):
+        # Every further attempt joins one more name, so there are enough for any number of people.
         names = GIVEN[kind[6:], _script(name)]
-        return names[next(draws) % len(names)].lower()
+        return "".join(names[next(draws) % len(names)] for _ in range(attempt + 1)).lower()
     if kind == "surname":
         vowels, others = LETTERS[_script(name)]
         drawn = [(vowels if i % 2 else others) for i in range(max(len(name), 5))]
@@ -166,6 +169,8 @@ def surrogate(key: bytes, kind: str, name: str, attempt: int = 0) -> str:
     if kind == "key" and re.fullmatch("[0-9a-f]+", name) or kind == "secret" and re.fullmatch("[0-9a-f]+", name):
         return "".join("0123456789abcdef"[d % 16] for d, _ in zip(draws, name))
     prefix = re.match(r"(?:AKIA|ASIA|gh[pousr]_|sk-)?", name)[0] if kind == "key" else ""
+    if kind == "phone" and name.startswith("+"):
+        prefix = name[: name.index(" ") + 1]
     return prefix + "".join(map(_like, name[len(prefix) :], draws))
 
 
@@ -177,9 +182,9 @@ def _plain(part: str) -> str:
 def _rendered(kind: str, value: str, new: str) -> str:
     """A canonical surrogate in the format of the value it replaces."""
     if kind in ("phone", "card", "id", "iban"):
-        kept = re.match(r"\+[0-9]{1,3}(?=[ .-])", value) if kind == "phone" else None
+        kept = COUNTRY.match(value) if kind == "phone" else None
         start = kept.end() if kept else 0
-        fill = iter(new[sum(c.isalnum() for c in value[:start]) :])
+        fill = iter(new[start + 1 :] if kept else new)
         return value[:start] + "".join(next(fill) if c.isalnum() else c for c in value[start:])
     if kind in ("surname", "given mr", "given ms"):
         return new.upper() if value.isupper() and len(value) > 1 else new.capitalize()
@@ -230,7 +235,6 @@ def pseudonymise(documents: DataFrame, key: str, *, id_col: str = "doc_id", text
                 (i, kind, canonical(kind, value))
                 for i, text in enumerate(batch.column("text").to_pylist())
                 for kind, value in {e[2:] for e in _entities(text or "")}
-                if kind in MARKED
             ]
             rows, kinds, names = zip(*found) if found else ((), (), ())
             docs = batch.column("doc").take(pa.array(rows, pa.int64()))

@@ -146,6 +146,16 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert pseudonymise(documents, "key").select("text").distinct().count() == len(names)
 
 
+def test_surrogates_stay_distinct_as_written(spark):
+    """Made-up phone numbers under one country code, and made-up people who share a surname."""
+    phones = [f"+123 {n // 1000:02d} {n % 1000:03d} 555" for n in range(40_000)]
+    people = [f"Mrs {a}{b}{c} Miller" for a in "ABCDE" for b in "aeiou" for c in ("lna", "rta", "nna")]
+    rows = spark.createDataFrame(list(enumerate(phones + people)), "doc_id long, text string")
+    texts = [r.text for r in pseudonymise(rows, "key").collect()]
+    assert len(set(texts)) == len(texts) and not set(texts) & set(phones + people)
+    assert sum(t.startswith("+123 ") for t in texts) == len(phones)
+
+
 def test_preferences_share_one_prompt(spark):
     """Made-up chat turns."""
     ask, good, bad = ("user", "Why <|user|> ?"), ("assistant", "Because."), ("assistant", "No.")
