@@ -4,7 +4,7 @@ A page is cut into blocks of text. The first pass labels each block by what
 holds it (menus, adverts, forms and the like are never article text), by how
 much of it is links, by its length and by its share of stop words. Blocks too
 short to tell stay open; in the second pass they take the label of their
-nearest decided neighbours.
+nearest neighbours that were decided by their own text.
 """
 
 from __future__ import annotations
@@ -149,9 +149,12 @@ def main_text(page: str | None) -> str:
     for i, (text, _, _, article) in enumerate(blocks):
         label = labels[i]
         if label == OPEN:
-            # Neighbours count if they lie in the same article, or both in none.
+            # Neighbours count if they lie in the same article, or both in none. Adverts and the like tell nothing.
             sides = (range(i - 1, -1, -1), range(i + 1, len(blocks)))
-            near = [next((labels[j] for j in side if labels[j] != OPEN and blocks[j][3] == article), None) for side in sides]
+            near = [
+                next((labels[j] for j in side if labels[j] != OPEN and blocks[j][2] != BAD and blocks[j][3] == article), None)
+                for side in sides
+            ]
             label = GOOD if (article and BAD not in near) or GOOD in near and (article or BAD not in near) else BAD
             if article and GOOD not in labels:
                 label = GOOD

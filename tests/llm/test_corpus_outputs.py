@@ -105,6 +105,15 @@ def test_main_text_of_a_page(spark):
     assert sorted(map(tuple, got)) == [(1, text), (2, ""), (3, ""), (3, ""), (4, "a < b")]
 
 
+LONG = "It was one of the days on which the sun had not come out and it was as if it would never be seen again."
+
+
+def test_short_blocks_beside_furniture_stay_in_the_article():
+    page = f"""<article><h1>Title</h1><div class="share">Share this</div><p>{LONG}</p>
+    <div class="advert">Buy one of these, and get one more of them for free if you are among the first.</div><p>The end.</p></article>"""
+    assert main_text(page) == f"Title {LONG} The end."
+
+
 def test_surrogates_are_consistent_and_of_the_same_format(spark):
     """All personal data here is made up for this test."""
     rows = [
