@@ -41,6 +41,10 @@ FURNITURE = frozenset(
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notification popup promo promotion related replies "
     "reply search share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them that articles beside the page's own one may have.
+ASIDES = frozenset("comment comments related replies reply".split())
+# Names such as no-sidebar tell of the layout of what is around.
+LAYOUT = re.compile(r"(?<![\w-])(?:no|has|with|without)[-_][\w-]+")
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a about an and are as at be been but by can for from had has have he her his i if in is it its more not of on or our she so that "
@@ -60,13 +64,17 @@ class _Page:
     """Blocks of one page: text, characters in links, container and its kind."""
 
     def __init__(self) -> None:
-        self.blocks: list[tuple[str, int, int, int]] = []
+        self.blocks: list[tuple[str, int, tuple[int, ...], int]] = []
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = 0
-        # Open elements: tag, whether page furniture, and the article it lies in (0: none).
-        self.stack: list[tuple[str, bool, int]] = [("", False, 0)]
-        self.articles = 0
+        # Open elements: tag, the furniture it lies in, and the article it lies in (0: none).
+        self.stack: list[tuple[str, tuple[int, ...], int]] = [("", (), 0)]
+        self.articles = self.furniture = 0
+        # Furniture that may turn out to wrap the page, forms among it, and what holds the first of each telling element.
+        self.wrappers: set[int] = set()
+        self.forms: set[int] = set()
+        self.around: dict[str, tuple[int, ...]] = {}
 
     def text(self, raw: str) -> None:
         self.parts.append(raw)
@@ -77,20 +85,54 @@ class _Page:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
             _, furniture, article = self.stack[-1]
-            self.blocks.append((text, self.linked, BAD if furniture else OPEN, article))
+            self.blocks.append((text, self.linked, furniture, article))
         self.parts, self.linked = [], 0
 
     def open(self, tag: str, rest: str) -> None:
         _, furniture, article = self.stack[-1]
-        names = {w for m in NAMES.findall(rest) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-        furniture = furniture or tag in BOILERPLATE or bool(names & FURNITURE) or bool(HIDDEN.search(rest))
-        furniture = furniture or (tag == "header" and not article)
+        given = " ".join("".join(m) for m in NAMES.findall(rest)).lower()
+        names = set(re.split(r"[^a-z]+", LAYOUT.sub(" ", given)))
+        named = bool(names & FURNITURE)
+        if tag == "main" or tag == "article" and not names & ASIDES:
+            self.around.setdefault(tag, furniture)
+        if tag in ("html", "body"):
+            found = sure = False
+        else:
+            sure = tag in BOILERPLATE - {"form"} or bool(HIDDEN.search(rest)) or (tag == "header" and not article)
+            # An article within another is a comment or a teaser if it is named so.
+            found = sure or tag == "form" or (named and tag != "main" and (tag != "article" or article > 0))
+        if found:
+            self.furniture += 1
+            furniture = (*furniture, self.furniture)
+            if not sure:
+                self.wrappers.add(self.furniture)
+                if tag == "form" and not named and not article:
+                    self.forms.add(self.furniture)
         if tag in ("article", "main") or "main" in names:
             # An article inside a furnished page part, such as a teaser, stays furniture.
             self.articles += 1
             article = self.articles
         self.stack.append((tag, furniture, article))
 
+    def plain_wrappers(self) -> set[int]:
+        """Furniture that holds the page's article, and so is a plain container.
+
+        That is what lies around the main element, the first article or the
+        first heading and has more text than the rest of the page, or a form
+        with all the text there is.
+        """
+        around = self.wrappers & set().union(*self.around.values())
+        maybe = around | self.forms
+        if not maybe:
+            return maybe
+        outside, inside = 0, dict.fromkeys(maybe, 0)
+        for text, linked, furniture, article in self.blocks:
+            if maybe.issuperset(furniture) and _first_pass(text, linked, OPEN, article) == GOOD:
+                outside += 0 if furniture else len(text)
+                for element in furniture:
+                    inside[element] += len(text)
+        return {e for e, size in inside.items() if size > outside and (e in around or not outside)}
+
     def end(self, tag: str) -> None:
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth][0] == tag:
@@ -110,6 +152,8 @@ def page_blocks(page: str) -> list[tuple[str, int, int, int]]:
             elif tag in BLOCKS:
                 state.close_block()
                 state.end(tag)
+        elif tag in ("svg", "math") and found["rest"].endswith("/"):
+            continue
         elif tag in SKIPPED:
             closing = re.compile(rf"</{tag}\s*>|\Z", re.I).search(page, at)
             at = closing.end()
@@ -120,11 +164,14 @@ def page_blocks(page: str) -> list[tuple[str, int, int, int]]:
         elif tag in BLOCKS:
             state.close_block()
             state.in_link = 0
+            if tag == "h1":
+                state.around.setdefault(tag, state.stack[-1][1])
             if tag in HOLDERS:
                 state.open(tag, found["rest"])
     state.text(page[at:])
     state.close_block()
-    return state.blocks
+    plain = state.plain_wrappers()
+    return [(text, linked, OPEN if plain.issuperset(held) else BAD, article) for text, linked, held, article in state.blocks]
 
 
 def _first_pass(text: str, linked: int, label: int, article: int) -> int:

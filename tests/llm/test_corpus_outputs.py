@@ -114,6 +114,21 @@ def test_short_blocks_beside_furniture_stay_in_the_article():
     assert main_text(page) == f"Title {LONG} The end."
 
 
+def test_page_wrappers_are_no_furniture():
+    menu = "<nav><a href='/'>Home</a></nav>"
+    notice = f'<div class="cookie-notice"><p>{LONG}</p></div>'
+    for page in (
+        f'<body class="single no-sidebar">{menu}<article><p>{LONG}</p></article></body>',
+        f'<body class="sidebar-left"><p>{LONG}</p></body>',
+        f'<body><form id="page">{menu}<div><p>{LONG}</p></div>{notice}</form></body>',
+        f'<div class="content sidebar-left">{menu}<article class="post share"><p>{LONG}</p></article>{notice}</div>',
+        f'<div class="has-sidebar"><p>{LONG}</p></div>',
+        f'<article><svg class="icon"/><p>{LONG}</p></article>',
+    ):
+        assert main_text(page) == LONG, page
+    assert main_text(f"<body>{menu}{notice}</body>") == ""
+
+
 def test_surrogates_are_consistent_and_of_the_same_format(spark):
     """All personal data here is made up for this test."""
     rows = [
