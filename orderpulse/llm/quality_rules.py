@@ -22,7 +22,7 @@ from orderpulse.llm.words import SPACES, space_words
 WINDOW = 5
 #: Rates that rules may test.
 FEATURES = ("symbol_rate", "mark_rate", "distinct_rate", "mean_word", "repeat_rate", "dup_line_rate")
-#: Candidate thresholds per feature: the quantiles at these steps.
+#: Candidate thresholds per feature: the quantiles at these steps, of all rows and of those to reject.
 STEPS = 32
 
 
@@ -123,8 +123,11 @@ def _count(cells: DataFrame, rule: list[tuple[int, bool, int]]) -> DataFrame:
     return cells
 
 
-def _best_condition(rows: list, min_rows: int) -> tuple[float, tuple[int, bool, int]] | None:
-    """The single condition with the largest precision gain, weighted by rejects kept."""
+def _best_condition(rows: list, min_rows: int, failed: set[tuple[int, bool]]) -> tuple[float, tuple[int, bool, int]] | None:
+    """The single condition with the largest precision gain, weighted by rejects kept.
+
+    Features and directions in ``failed`` are left out.
+    """
     bad_all = sum(r.bad for r in rows if r.feature == 0)
     all_all = sum(r.n for r in rows if r.feature == 0)
     best = None
@@ -134,7 +137,7 @@ def _best_condition(rows: list, min_rows: int) -> tuple[float, tuple[int, bool,
         for cut, bad, n in bins[:-1]:
             bad_low, n_low = bad_low + bad, n_low + n
             for above, b, m in ((False, bad_low, n_low), (True, bad_all - bad_low, all_all - n_low)):
-                if m >= min_rows:
+                if m >= min_rows and (feature, above) not in failed:
                     gain = b * (b / m - bad_all / all_all)
                     if gain > 0 and (best is None or gain > best[0]):
                         best = gain, (feature, above, cut)
@@ -158,28 +161,42 @@ def learn_rules(
     of the held-out rows it covers are to be rejected, so rows to keep are
     rarely hit. Too few labelled rows, or none to reject, give no rules.
     """
-    known = labelled.where(F.col(reject_col).isNotNull())
+    held_out = (F.pmod(F.xxhash64(id_col), F.lit(3)) == 0).alias("held_out")
+    known = pinned(labelled.where(F.col(reject_col).isNotNull()).select(held_out, F.col(reject_col).cast("long").alias("bad"), *FEATURES))
+    rules: list[list[Condition]] = []
+    while len(rules) < max_rules:
+        rule = _next_rule(known.where(first_rule(rules).isNull()), max_conditions, min_rows, min_precision)
+        if not rule:
+            break
+        rules += _centred(known, [rule])
+    return rules
+
+
+def _next_rule(known: DataFrame, max_conditions: int, min_rows: int, min_precision: float) -> list[Condition]:
+    """The best rule for the rows that no rule covers yet; empty if none is precise enough."""
     steps = [i / STEPS for i in range(1, STEPS)]
-    cuts = known.agg(*[F.percentile_approx(f, steps, 10_000).alias(f) for f in FEATURES]).first()
-    if cuts[0] is None:
+    # Rare kinds of rows to reject lie beyond the outermost quantile of all rows.
+    reject = F.col("bad") == 1
+    cuts = known.agg(
+        *[F.percentile_approx(f, steps, 10_000).alias(f) for f in FEATURES],
+        *[F.percentile_approx(F.when(reject, F.col(f)), [0.0, *steps, 1.0], 10_000).alias(f"bad_{f}") for f in FEATURES],
+        *[F.max(F.when(~reject, F.col(f))).alias(f"top_{f}") for f in FEATURES],
+    ).first()
+    if cuts[0] is None or cuts[f"bad_{FEATURES[0]}"] is None:
         return []
-    thresholds = [sorted(set(cuts[f])) for f in FEATURES]
+    thresholds = [sorted({*cuts[f], *cuts[f"bad_{f}"], *([] if cuts[f"top_{f}"] is None else [cuts[f"top_{f}"]])}) for f in FEATURES]
 
     def bin_of(feature: int) -> Column:
         edges = F.array(*[F.lit(float(t)) for t in thresholds[feature]])
         return F.size(F.filter(edges, lambda t: F.col(FEATURES[feature]) > t))
 
     cells = pinned(
-        known.select(
-            (F.pmod(F.xxhash64(id_col), F.lit(3)) == 0).alias("held_out"),
-            F.col(reject_col).cast("long").alias("bad"),
-            F.array(*[bin_of(i) for i in range(len(FEATURES))]).alias("bins"),
-        )
+        known.select("held_out", "bad", F.array(*[bin_of(i) for i in range(len(FEATURES))]).alias("bins"))
         .groupBy("held_out", "bins")
         .agg(F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("n"))
     )
-    rules: list[list[tuple[int, bool, int]]] = []
-    while len(rules) < max_rules:
+    failed: set[tuple[int, bool]] = set()
+    while True:
         rule: list[tuple[int, bool, int]] = []
         while len(rule) < max_conditions:
             rows = (
@@ -189,12 +206,12 @@ def learn_rules(
                 .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
                 .collect()
             )
-            found = _best_condition(rows, min_rows) if rows else None
+            found = _best_condition(rows, min_rows, set() if rule else failed) if rows else None
             if found is None:
                 break
             rule.append(found[1])
         if not rule:
-            break
+            return []
         # Prune: keep the shortest start of the rule that does best on held-out rows.
         held = cells.where("held_out")
         scores = []
@@ -202,18 +219,10 @@ def learn_rules(
             bad, n = _count(held, rule[:length]).agg(F.sum("bad"), F.sum("n")).first()
             scores.append((((bad or 0) + 1) / ((n or 0) + 2), -length, (bad or 0) / n if n else 0.0))
         _, negative_length, precision = max(scores)
-        if precision < min_precision:
-            break
-        rule = rule[:-negative_length]
-        rules.append(rule)
-        covered = F.lit(True)
-        for feature, above, cut in rule:
-            value = F.get("bins", F.lit(feature))
-            covered = covered & (value > cut if above else value <= cut)
-        cells = cells.where(~covered)
-    return _centred(
-        known, [[Condition(FEATURES[f], above, float(thresholds[f][cut])) for f, above, cut in rule] for rule in rules]
-    )
+        if precision >= min_precision:
+            return [Condition(FEATURES[f], above, float(thresholds[f][cut])) for f, above, cut in rule[:-negative_length]]
+        # Another start may still tell some rows apart.
+        failed.add(rule[0][:2])
 
 
 def _centred(known: DataFrame, rules: list[list[Condition]]) -> list[list[Condition]]:

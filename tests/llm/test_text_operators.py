@@ -11,7 +11,7 @@ import numpy as np
 
 from orderpulse.llm.decontamination import contamination
 from orderpulse.llm.forest_dedup import _signature, link_duplicates
-from orderpulse.llm.quality_rules import judge, text_statistics
+from orderpulse.llm.quality_rules import FEATURES, first_rule, judge, learn_rules, text_statistics
 from orderpulse.llm.substring_dedup import remove_repeats
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -152,3 +152,15 @@ def test_rules_learned_from_labels_hold_for_other_documents(spark):
     assert kept == {i: i % 3 > 0 for i in range(300)}
     assert judge(documents, truth.limit(0)).where("not kept").isEmpty()
     assert judge(documents.limit(0), truth).isEmpty()
+
+
+def test_rules_find_rare_kinds_of_bad_documents(spark):
+    """Made-up rates: one in a hundred rows is bad, by one of two rates."""
+    draw = np.random.default_rng(5)
+    rates = draw.uniform(0.4, 0.6, (6000, len(FEATURES)))
+    rates[:40, 2] = draw.uniform(0.2, 0.3, 40)
+    rates[40:60, 3] = draw.uniform(0.8, 0.9, 20)
+    rows = [(i, i < 60, *map(float, r)) for i, r in enumerate(rates)]
+    labelled = spark.createDataFrame(rows, "doc_id long, reject boolean, " + ", ".join(f"{f} double" for f in FEATURES))
+    rejected = labelled.where(first_rule(learn_rules(labelled)).isNotNull())
+    assert {r.doc_id for r in rejected.collect()} == set(range(60))
