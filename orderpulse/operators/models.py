@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions import processing_minutes
@@ -240,15 +240,18 @@ def courier_profile_clusters(df: DataFrame, k: int = 4, min_orders: int = 50, se
 
 def _one_cluster_per_mix(points: DataFrame, k: int) -> DataFrame:
     """Clusters 0 to k-1, none empty, for at most ``k`` distinct mixes."""
-    mix = F.dense_rank().over(Window.orderBy(*SHARES)) - 1
-    copy = F.row_number().over(Window.partitionBy(*SHARES).orderBy("courier_id"))
-    ranked = points.withColumn("_mix", mix).withColumn("_copy", copy)
-    extra = F.row_number().over(Window.orderBy(F.col("_copy") == 1, "courier_id"))
-    distinct = F.max("_mix").over(Window.partitionBy()) + 1
-    spread = ranked.withColumn("_own", distinct + extra - 1).select(
-        "courier_id", *SHARES, F.when((F.col("_copy") > 1) & (F.col("_own") < k), F.col("_own")).otherwise(F.col("_mix")).alias("cluster")
-    )
-    return spread.withColumn("cluster", F.col("cluster").cast("int"))
+    mixes = points.groupBy(*SHARES).agg(F.min("courier_id").alias("first")).orderBy(*SHARES).collect()
+    others = points.where(~F.col("courier_id").isin([m["first"] for m in mixes])).select("courier_id").orderBy("courier_id")
+    extra = others.limit(k - len(mixes)).collect() if len(mixes) < k else []
+    cluster = F.lit(None).cast("int")
+    for i, m in enumerate(mixes):
+        same = F.lit(True)
+        for c in SHARES:
+            same = same & F.col(c).eqNullSafe(F.lit(m[c]))
+        cluster = F.when(same, F.lit(i)).otherwise(cluster)
+    for i, row in enumerate(extra, len(mixes)):
+        cluster = F.when(F.col("courier_id") == row["courier_id"], F.lit(i)).otherwise(cluster)
+    return points.select("courier_id", *SHARES, cluster.alias("cluster"))
 
 
 def _own_distance(centers: list[list[float]]) -> Column:

@@ -134,3 +134,12 @@ def test_components_match_union_find(orders):
             expected[c] = (locs[0], len(cs), len(locs))
     got = {r["courier_id"]: (r["component"], r["component_couriers"], r["component_locations"]) for r in graph.courier_location_components(orders).collect()}
     assert got == expected
+
+
+def test_few_mixes_fill_all_clusters_without_one_task_for_all(spark):
+    mixes = [(1.0, 0.0, 0.0), (0.5, 0.5, 0.0)]
+    rows = [(i, *mixes[i % 2]) for i in range(1, 9)]
+    points = spark.createDataFrame(rows, ["courier_id", *models.SHARES])
+    found = models._one_cluster_per_mix(points, 4)
+    assert {r["courier_id"]: r["cluster"] for r in found.collect()} == {1: 0, 2: 1, 3: 2, 4: 3, 5: 0, 6: 1, 7: 0, 8: 1}
+    assert "Window" not in found._jdf.queryExecution().toString()
