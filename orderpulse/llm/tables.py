@@ -18,14 +18,15 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return spark.read.parquet(table_path(folder, name)).select(*columns)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *folders: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps then read the same rows whatever executors are lost, and
-    costly columns are computed once.
+    costly columns are computed once. Filters on the columns that name
+    ``folders`` skip the other folders.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
