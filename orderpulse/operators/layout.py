@@ -8,7 +8,11 @@ that column skips data:
   (``PartitionFilters``) before any file is opened;
 - location and courier: range-clustered files sorted on the column, whose
   row-group min/max statistics let the reader skip everything else
-  (``PushedFilters``).
+  (``PushedFilters``);
+- location and time together: files along a Z-order curve, so that each covers
+  a few locations and a short time, and a filter on either skips most files.
+  Order ids and courier codes lie scattered there; Bloom filters tell which row
+  groups cannot hold one.
 
 Range clustering on (column, order_id) splits a hot value over several
 files instead of one oversized file, and ``maxRecordsPerFile`` bounds every
@@ -19,8 +23,11 @@ order (plus ``order_month`` for the month layout).
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.operators.kpis import order_month
@@ -36,8 +43,10 @@ def _range_count(df: DataFrame, max_records_per_file: int) -> int:
     return max(1, width, math.ceil(rows / max_records_per_file))
 
 
-def _write(df: DataFrame, path: str, max_records_per_file: int, partition_by: str | None = None) -> None:
-    w = df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+def _write(
+    df: DataFrame, path: str, max_records_per_file: int, partition_by: str | None = None, options: dict[str, str] | None = None
+) -> None:
+    w = df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
@@ -134,3 +143,68 @@ def read_time_range(
     return months.where(
         (F.col("order_month") >= lo) & (F.col("order_month") <= hi) & (F.col("order_time") >= s) & (F.col("order_time") < e)
     ).select(*ORDER_COLUMNS)
+
+
+#: Bits of each side of the Z-order curve: 64 groups of locations by 64 spans of time.
+CURVE_BITS = 6
+#: Files of a copy along the curve at least, so that also a small one can be skipped in parts.
+CURVE_FILES = 64
+
+
+def _groups(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Each value's group, in sorted order and with about equal numbers of rows.
+
+    One row per location or day, a set that does not grow with the orders.
+    """
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    share = F.coalesce(F.sum("n").over(earlier), F.lit(0)) / F.sum("n").over(Window.partitionBy())
+    return counts.select(F.col(column).alias(f"{name}_value"), F.floor(share * (1 << CURVE_BITS)).alias(name))
+
+
+def layout_by_location_and_time(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> DataFrame:
+    """Copy clustered by location and order day together, with Bloom filters on order ids and couriers.
+
+    ``order_day`` is kept as a column of its own, because the reader skips row
+    groups by dates but not by times without a zone.
+    """
+    rows = df.select(*ORDER_COLUMNS).withColumn("order_day", F.to_date("order_time"))
+    files = max(_range_count(df, max_records_per_file), CURVE_FILES)
+    bits = [
+        F.shiftleft(F.shiftright(F.coalesce(side, F.lit(0)), i).bitwiseAND(1), 2 * i + offset)
+        for i in range(CURVE_BITS)
+        for offset, side in enumerate(("day_group", "location_group"))
+    ]
+    places, days = _groups(rows, "location", "location_group"), _groups(rows, "order_day", "day_group")
+    placed = (
+        rows.join(places, F.col("location").eqNullSafe(F.col("location_group_value")), "left")
+        .join(days, F.col("order_day").eqNullSafe(F.col("day_group_value")), "left")
+        .select(*rows.columns, reduce(Column.bitwiseOR, bits).alias("_curve"))
+        .repartitionByRange(files, "_curve", "location", "order_id")
+        .sortWithinPartitions("_curve", "location", "order_id")
+        .drop("_curve")
+    )
+    blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("order_id", "courier_id")}
+    _write(placed, path, max_records_per_file, options=blooms | {"parquet.bloom.filter.adaptive.enabled": "true"})
+    return read_layout(df.sparkSession, path)
+
+
+def read_location_time_range(
+    spark: SparkSession, path: str, location: str | None = None, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Orders of one location, of a time range [start, end), or of both, from the location and time copy."""
+    rows = spark.read.parquet(path)
+    if location is not None:
+        rows = rows.where(F.col("location") == F.lit(location))
+    for limit, after in ((start, True), (end, False)):
+        if limit is not None:
+            at = F.lit(limit).cast("timestamp_ntz")
+            day, time = F.lit(date.fromisoformat(limit[:10])), F.col("order_time")
+            rows = rows.where((F.col("order_day") >= day) & (time >= at) if after else (F.col("order_day") <= day) & (time < at))
+    return rows.select(*ORDER_COLUMNS)
+
+
+def read_orders_by_id(spark: SparkSession, path: str, order_ids: Sequence[int]) -> DataFrame:
+    """The orders with one of the given ids; row groups whose Bloom filter lacks them all are skipped."""
+    wanted = F.col("order_id").isin(sorted(set(order_ids))) if order_ids else F.lit(False)
+    return read_layout(spark, path).where(wanted)

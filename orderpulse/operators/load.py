@@ -14,6 +14,8 @@ The load path of the order table, step by step:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,16 @@ from orderpulse.operators.batches import (
 from orderpulse.operators.kpis import kpi_aggregates, kpi_values
 from orderpulse.operators.quality import audit_stored_orders
 from orderpulse.schema import ORDER_COLUMNS
+from orderpulse.sources.catalog_table import (
+    ORDER_RULES,
+    create_table,
+    declare_rules,
+    describe_table,
+    read_property,
+    replace_contents,
+    set_properties,
+    with_broken_rules,
+)
 from orderpulse.sources.orders_table import OrdersTable
 
 
@@ -127,36 +139,32 @@ def reload_orders_from_feed(table: OrdersTable, feed: DataFrame, quarantine_path
     return table.scan()
 
 
-def create_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Create the orders table at ``root``, or replace the one there with an empty one.
+def create_orders(spark: SparkSession, database: str, folder: str) -> DataFrame:
+    """Create the database if it is missing, and its orders table anew: empty, typed, with its rules.
 
-    Returns one row per column: position, column_name, data_type, required and
-    table_rows, the new table's row count.
+    Returns what the table's definition says of each column: position,
+    column_name, data_type and required, with table_rows, the table's row count.
     """
-    table = OrdersTable(spark, root)
-    if table.generation() is None:
-        table = OrdersTable.create(spark, root)
-    else:
-        table.truncate()
-    rows = table.scan().count()
-    columns = [
-        (i, f.name, f.dataType.simpleString(), f.name != "delivery_time", rows)
-        for i, f in enumerate(table.scan().schema.fields, 1)
-    ]
-    return spark.createDataFrame(
-        columns, "position int, column_name string, data_type string, required boolean, table_rows bigint"
-    )
+    return describe_table(spark, create_table(spark, database, folder))
 
 
-def rebuild_dashboard(spark: SparkSession, root: str, feed: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+def rebuild_dashboard(
+    spark: SparkSession, database: str, folder: str, feed: DataFrame, quarantine_path: str | None = None
+) -> DataFrame:
     """Create the table afresh, load the feed into it and report its KPIs in one row."""
-    create_orders(spark, root)
-    stored = reload_orders_from_feed(OrdersTable(spark, root), feed, quarantine_path)
+    table = create_table(spark, database, folder)
+    flagged = flagged_lines(feed).persist()
+    try:
+        accepted, rejected = split_by_verdict(flagged)
+        write_quarantine(rejected, quarantine_path)
+        replace_contents(spark, table, number_lines(accepted, start=1))
+    finally:
+        flagged.unpersist()
     verdicts = validate_feed_batches(feed).agg(
         F.count(F.when(F.col("accepted"), 1)).alias("accepted_batches"),
         F.count(F.when(~F.col("accepted"), 1)).alias("rejected_batches"),
     )
-    return verdicts.crossJoin(stored.agg(*kpi_aggregates())).select(  # one row each
+    return verdicts.crossJoin(spark.table(table).agg(*kpi_aggregates())).select(  # one row each
         "accepted_batches",
         "rejected_batches",
         F.col("total_orders").alias("total_rows_inserted"),
@@ -166,6 +174,26 @@ def rebuild_dashboard(spark: SparkSession, root: str, feed: DataFrame, quarantin
     )
 
 
+def enforce_order_rules(spark: SparkSession, table: str, rejects_folder: str) -> DataFrame:
+    """Move the rows that break a rule out of a stored table and declare the rules on it.
+
+    Returns the moved rows with the rules that each breaks. They are written
+    before the table turns to its remaining rows, and the table's definition
+    names their folder, so a run that stopped can be repeated and a later run
+    finds nothing more to move. From then on writes that break a rule are refused.
+    """
+    declare_rules(spark, table)
+    judged = with_broken_rules(spark.table(table), ORDER_RULES)
+    broken = judged.where(F.size("broken_rules") > 0)
+    if not broken.isEmpty():
+        folder = f"{rejects_folder.rstrip('/')}/rejects-{uuid.uuid4().hex[:12]}"
+        broken.write.parquet(folder)
+        set_properties(spark, table, {"rejects": folder})
+        replace_contents(spark, table, judged.where(F.size("broken_rules") == 0))
+    folder = read_property(spark, table, "rejects")
+    return spark.read.parquet(folder) if folder else broken
+
+
 def truncate_orders(table: OrdersTable) -> DataFrame:
     """Empty the table keeping its schema; returns (rows_before, rows_after)."""
     spark = table.spark

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderpulse.operators import breakdowns, couriers, diagnosis, kpis, ordered, quality, sketches, timeseries
+from orderpulse.operators import breakdowns, couriers, delivery_curve, diagnosis, kpis, ordered, quality, sketches, timeseries
 from orderpulse.plans.sql import (
     KPI_AGGREGATES_SQL,
     MINUTES_SQL,
@@ -604,3 +604,23 @@ def approx_top_couriers(spark: SparkSession, base_dir: str, k: int = 20) -> Data
 def sampled_kpis(spark: SparkSession, base_dir: str, fraction: float = 0.01) -> DataFrame:
     """Order count and rates estimated from a 1% sample."""
     return sketches.sampled_kpis(_orders(spark, base_dir), fraction)
+
+
+def delivery_time_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of placed orders delivered within any number of minutes, per location."""
+    return delivery_curve.delivery_time_curve(read_orders(spark, base_dir))
+
+
+DELIVERY_TIME_CURVE_SQL = f"""
+WITH timed AS (
+  SELECT location, {MINUTES_SQL} AS minutes, order_status = 'Delivered' AS delivered FROM delivery_orders
+  WHERE CASE WHEN delivery_time IS NULL THEN order_status <> 'Delivered' ELSE delivery_time > order_time END),
+counts AS (SELECT location, minutes, count(*) AS orders, count(*) FILTER (WHERE delivered) AS delivered_orders FROM timed GROUP BY 1, 2),
+waiting AS (
+  SELECT location, minutes, delivered_orders,
+         CAST(sum(orders) OVER (PARTITION BY location ORDER BY minutes DESC NULLS FIRST) AS BIGINT) AS open_orders
+  FROM counts)
+SELECT location, minutes, open_orders, delivered_orders,
+       1 - product(1 - delivered_orders / open_orders) OVER (PARTITION BY location ORDER BY minutes) AS delivered_share
+FROM waiting WHERE delivered_orders > 0
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.operators import batches, feed, kpis, load
+from orderpulse.operators.daily_summary import DailySummary
 from orderpulse.plans.sql import KPI_AGGREGATES_SQL, KPI_VALUES_SQL
 from orderpulse.sources.orders_table import OrdersTable
 from orderpulse.sources.scratch import new_work_dir
@@ -311,16 +312,67 @@ FROM ({ACCEPTED_LINES_SQL})
 """
 
 
+def _catalog_orders(spark: SparkSession, base_dir: str, purpose: str) -> tuple[str, str]:
+    """A database of its own whose orders table holds the stored orders, read in place; returns both names' parts."""
+    work = new_work_dir(spark, purpose)
+    database = f"orders_{work.rsplit('-', 1)[-1]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{work}'")
+    spark.sql(f"CREATE TABLE {database}.orders USING parquet LOCATION '{table_path(base_dir, ORDERS_TABLE)}'")
+    return database, work
+
+
 def create_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace a table holding the stored orders with an empty typed one; returns its columns."""
-    table, _ = _table_over_orders(spark, base_dir, "create")
-    return load.create_orders(spark, table.root)
+    database, work = _catalog_orders(spark, base_dir, "create")
+    return load.create_orders(spark, database, work)
+
+
+def enforce_order_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Move stored orders that break a rule out of the orders table and declare its rules; returns them."""
+    database, work = _catalog_orders(spark, base_dir, "rules")
+    return load.enforce_order_rules(spark, f"{database}.orders", work)
+
+
+ENFORCE_ORDER_RULES_SQL = """
+SELECT * FROM (
+  SELECT order_id, order_time, delivery_time, order_value, location, courier_id, order_status,
+         list_filter([
+           CASE WHEN order_id IS NULL OR order_time IS NULL OR order_value IS NULL OR location IS NULL OR courier_id IS NULL
+                  OR order_status IS NULL THEN 'not_null' END,
+           CASE WHEN order_id IS NOT NULL AND count(*) OVER (PARTITION BY order_id) > 1 THEN 'primary_key' END,
+           CASE WHEN order_status NOT IN ('Delivered', 'Cancelled', 'Failed') THEN 'status_domain' END,
+           CASE WHEN length(location) > 100 OR length(courier_id) > 20 THEN 'text_length' END,
+           CASE WHEN delivery_time <= order_time THEN 'delivery_after_order' END,
+           CASE WHEN order_value <= 0 THEN 'positive_value' END], lambda x: x IS NOT NULL) AS broken_rules
+  FROM delivery_orders)
+WHERE len(broken_rules) > 0
+"""
 
 
 def rebuild_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create the table afresh, load the feed into it and report its KPIs."""
     work = new_work_dir(spark, "rebuild")
-    return load.rebuild_dashboard(spark, f"{work}/orders", read_feed(spark, base_dir), f"{work}/rejects")
+    database = f"orders_{work.rsplit('-', 1)[-1]}"
+    return load.rebuild_dashboard(spark, database, work, read_feed(spark, base_dir), f"{work}/rejects")
+
+
+def refresh_daily_kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load new feed batches and bring the stored KPI summary per day and location up to date."""
+    table, work = _table_over_orders(spark, base_dir, "summary")
+    summary = DailySummary(table, f"{work}/summary")
+    summary.refresh()
+    load.load_feed_append(table, read_feed(spark, base_dir), quarantine_path=f"{work}/rejects")
+    return summary.refresh()
+
+
+REFRESH_DAILY_KPI_SUMMARY_SQL = f"""
+SELECT CAST(order_time AS DATE) AS order_date, location, total_orders, delivered_orders, cancelled_orders, failed_orders,
+       timed_orders, coalesce(timed_minutes, 0) AS processing_minutes_total
+FROM (SELECT date_trunc('day', order_time) AS order_time, location, {KPI_AGGREGATES_SQL}
+      FROM (SELECT order_time, delivery_time, location, order_status FROM delivery_orders
+            UNION ALL SELECT order_time, delivery_time, location, order_status FROM ({ACCEPTED_LINES_SQL}))
+      GROUP BY date_trunc('day', order_time), location)
+"""
 
 
 def truncate_orders(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ the pruning (``PartitionFilters`` or ``PushedFilters`` on the scan).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +33,9 @@ def _copy_path(spark: SparkSession, kind: str) -> str:
 def _layout_key(spark: SparkSession, base_dir: str) -> str:
     """A name for the stored orders as they are now: each file's path, size and time of change."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(base_dir, ORDERS_TABLE))
-    state = F.concat_ws(" ", "path", "length", F.unix_micros("modificationTime"))
-    return files.agg(F.sha2(F.array_join(F.sort_array(F.collect_list(state)), "\n"), 256)).first()[0][:20]
+    state = [F.xxhash64(F.lit(part), "path", "length", "modificationTime").cast("decimal(38,0)") for part in (1, 2)]
+    sums = files.agg(F.count(F.lit(1)), *[F.sum(s) for s in state]).first()
+    return hashlib.sha256(repr(tuple(sums)).encode()).hexdigest()[:20]
 
 
 def materialized_layout(spark: SparkSession, base_dir: str, kind: str, build) -> str:
@@ -40,29 +43,20 @@ def materialized_layout(spark: SparkSession, base_dir: str, kind: str, build) ->
 
     Copies live under the shared checkpoint folder, named after the source's
     files' paths, sizes and times of change, so a rewritten source gets a new
-    copy. One that a stopped job left incomplete has fewer rows than the source
-    and is not used either; a fresh copy is written next to it. Reads that follow touch only the pruned files.
+    copy. A marker written last names the complete copy; what a stopped job left
+    behind has none and is not used. Reads that follow touch only the pruned files.
     """
-    orders = read_orders(spark, base_dir)
     root = f"{shared_dir(spark)}/orderpulse/layouts/{_layout_key(spark, base_dir)}/{kind}"
     try:
-        if spark.read.parquet(root).count() == orders.count():
-            return root
+        return spark.read.schema("path string").parquet(f"{root}/complete").agg(F.min("path")).first()[0]
     except AnalysisException:
         pass
-    path = f"{root}-{uuid.uuid4().hex[:8]}" if _exists(spark, root) else root
-    build(orders, path)
+    path = f"{root}/copy-{uuid.uuid4().hex[:8]}"
+    build(read_orders(spark, base_dir), path)
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{root}/complete")
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def layout_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy partitioned by status."""
     return layout.layout_by_status(read_orders(spark, base_dir), _copy_path(spark, "by_status"))
@@ -112,6 +106,20 @@ def kpi_report_time_range(spark: SparkSession, base_dir: str, start: str = DEFAU
     return kpis.kpi_report(read_time_range(spark, base_dir, start, end))
 
 
+def read_location_time_range(
+    spark: SparkSession, base_dir: str, location: str = "Quellmarsh Central", start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
+    """Orders of one location placed in [start, end), read from the location and time layout."""
+    path = materialized_layout(spark, base_dir, "by_location_and_time", layout.layout_by_location_and_time)
+    return layout.read_location_time_range(spark, path, location, start, end)
+
+
+def read_orders_by_id(spark: SparkSession, base_dir: str, order_ids: Sequence[int] = (1, 1500, 3000, 4500)) -> DataFrame:
+    """Single orders by their number, read from the location and time layout."""
+    path = materialized_layout(spark, base_dir, "by_location_and_time", layout.layout_by_location_and_time)
+    return layout.read_orders_by_id(spark, path, order_ids)
+
+
 _ORDER_COLUMNS_SQL = "order_id, order_time, delivery_time, order_value, location, courier_id, order_status"
 
 LAYOUT_BY_STATUS_SQL = f"SELECT {_ORDER_COLUMNS_SQL} FROM delivery_orders"
@@ -131,3 +139,5 @@ KPI_REPORT_TIME_RANGE_SQL = KPI_REPORT_SQL.replace(
     "FROM delivery_orders",
     "FROM delivery_orders WHERE order_time >= TIMESTAMP '2024-03-01 00:00:00' AND order_time < TIMESTAMP '2024-04-01 00:00:00'",
 )
+READ_LOCATION_TIME_RANGE_SQL = f"{READ_TIME_RANGE_SQL} AND location = 'Quellmarsh Central'"
+READ_ORDERS_BY_ID_SQL = f"SELECT {_ORDER_COLUMNS_SQL} FROM delivery_orders WHERE order_id IN (1, 1500, 3000, 4500)"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderpulse.operators import graph, models
+from orderpulse.operators import forecast, graph, models
 from orderpulse.sources.tables import read_orders
 
 
@@ -26,3 +26,8 @@ def predict_order_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
 def predict_processing_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted processing minutes of delivered orders from July 2024 on."""
     return models.predict_processing_minutes(read_orders(spark, base_dir))
+
+
+def forecast_location_orders(spark: SparkSession, base_dir: str, start: str = "2024-12-01", days: int = 28) -> DataFrame:
+    """Expected orders per location for each day from ``start``."""
+    return forecast.forecast_location_orders(read_orders(spark, base_dir), start, days)

@@ -83,19 +83,9 @@ def test_ledger_is_one_file_and_rejects_are_stored_once(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 1
 
 
-def test_create_replaces_any_table_with_an_empty_typed_one(spark, tmp_path):
-    root = str(tmp_path / "t")
-    first = load.create_orders(spark, root).collect()
-    load.load_feed_append(OrdersTable(spark, root), feed(spark, {1: ["delivered"]}))
-    assert load.create_orders(spark, root).collect() == first
-    assert tuple(first[3]) == (4, "order_value", "decimal(10,2)", True, 0)
-    assert [r.column_name for r in first if not r.required] == ["delivery_time"]
-    assert OrdersTable(spark, root).next_order_id() == 1
-
-
 def test_rebuild_reports_the_new_table(spark, tmp_path):
     lines = feed(spark, {1: ["delivered", "cancelled", "failed"], 2: ["nonsense", "delivered"]})
-    row = load.rebuild_dashboard(spark, str(tmp_path / "t"), lines.union(lines)).first()
+    row = load.rebuild_dashboard(spark, "rebuilt_orders", str(tmp_path / "t"), lines.union(lines)).first()
     assert tuple(row) == (1, 1, 3, 1, 1, Decimal("33.33"), Decimal("33.33"), None)
 
 

@@ -71,3 +71,43 @@ def test_month_layout_reads_only_its_months(spark, orders):
     assert all(("order_month=2024-03-01" in f) or ("order_month=2024-04-01" in f) for f in files)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "order_month" in plan
+
+
+def _rows_read(df) -> int:
+    """Rows that the scan of ``df`` could not skip."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.fixture(scope="module")
+def curve_copy(spark, orders, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("layout") / "curve")
+    assert _rows(layout.layout_by_location_and_time(orders, path)) == _rows(orders)
+    return path
+
+
+def test_one_copy_serves_location_and_time(spark, orders, curve_copy):
+    location, start, end = "Quellmarsh Central", "2024-03-15 12:00:00", "2024-04-01 00:00:00"
+    there, then = F.col("location") == location, (F.col("order_time") >= start) & (F.col("order_time") < end)
+    total = orders.count()
+    for options, condition, most in (
+        ({"location": location}, there, 0.35),
+        ({"start": start, "end": end}, then, 0.35),
+        ({"location": location, "start": start, "end": end}, there & then, 0.1),
+    ):
+        found = layout.read_location_time_range(spark, curve_copy, **options)
+        assert _rows(found) == _rows(orders.where(condition)) != []
+        assert _rows_read(found) < most * total
+
+
+def test_bloom_filters_skip_what_ranges_of_ids_cannot(spark, orders, curve_copy):
+    order_id = orders.agg(F.percentile_approx("order_id", 0.5)).first()[0]
+    found = layout.read_orders_by_id(spark, curve_copy, [order_id, order_id, -5])
+    assert [r.order_id for r in found.collect()] == [order_id]
+    files = spark.read.parquet(curve_copy).groupBy(F.input_file_name()).agg(
+        F.min("order_id").alias("lo"), F.max("order_id").alias("hi"), F.count("*").alias("n")
+    )
+    in_range = files.where((F.col("lo") <= order_id) & (F.col("hi") >= order_id)).agg(F.sum("n")).first()[0]
+    assert _rows_read(found) < in_range / 4
+    assert layout.read_orders_by_id(spark, curve_copy, []).count() == 0
