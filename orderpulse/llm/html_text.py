@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderpulse.llm.tables import few_at_a_time, read_table
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"']|[\"'])*?)(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*?)(?:>|\Z)",
     re.S,
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -57,6 +57,8 @@ STOP_WORDS = frozenset(
 )
 SHORT, LONG = 70, 200
 LINKED, STOPS = 0.33, 0.3
+# No paragraph of a page in another language has so many.
+FOREIGN = 0.1
 GOOD, OPEN, BAD = 1, 0, -1
 
 
@@ -68,6 +70,8 @@ class _Page:
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = 0
+        # Elements around the open link, and whether the open block is furniture by itself.
+        self.link_depth, self.marked = 0, False
         # Open elements: tag, the furniture it lies in, and the article it lies in (0: none).
         self.stack: list[tuple[str, tuple[int, ...], int]] = [("", (), 0)]
         self.articles = self.furniture = 0
@@ -85,13 +89,15 @@ class _Page:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
             _, furniture, article = self.stack[-1]
+            if self.marked:
+                self.furniture += 1
+                furniture = (*furniture, self.furniture)
             self.blocks.append((text, self.linked, furniture, article))
-        self.parts, self.linked = [], 0
+        self.parts, self.linked, self.marked = [], 0, False
 
     def open(self, tag: str, rest: str) -> None:
         _, furniture, article = self.stack[-1]
-        given = " ".join("".join(m) for m in NAMES.findall(rest)).lower()
-        names = set(re.split(r"[^a-z]+", LAYOUT.sub(" ", given)))
+        names = _names(rest)
         named = bool(names & FURNITURE)
         if tag == "main" or tag == "article" and not names & ASIDES:
             self.around.setdefault(tag, furniture)
@@ -137,9 +143,17 @@ class _Page:
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth][0] == tag:
                 del self.stack[depth:]
+                if depth < self.link_depth:
+                    self.in_link = 0
                 return
 
 
+def _names(rest: str) -> set[str]:
+    """Words in the class, id and role of an element."""
+    given = " ".join("".join(m) for m in NAMES.findall(rest)).lower()
+    return set(re.split(r"[^a-z]+", LAYOUT.sub(" ", given)))
+
+
 def page_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """(text, characters in links, BAD if held by page furniture, article) per block."""
     state, at = _Page(), 0
@@ -158,52 +172,75 @@ def page_blocks(page: str) -> list[tuple[str, int, int, int]]:
             closing = re.compile(rf"</{tag}\s*>|\Z", re.I).search(page, at)
             at = closing.end()
         elif tag == "a":
-            state.in_link = 1
+            state.in_link, state.link_depth = int("href" in found["rest"].lower()), len(state.stack)
         elif tag == "br":
             state.text(" ")
         elif tag in BLOCKS:
+            # A link may hold whole blocks, but one with text before the block was left open by mistake.
+            if state.linked:
+                state.in_link = 0
             state.close_block()
-            state.in_link = 0
             if tag == "h1":
                 state.around.setdefault(tag, state.stack[-1][1])
             if tag in HOLDERS:
                 state.open(tag, found["rest"])
+            else:
+                state.marked = bool(HIDDEN.search(found["rest"]) or _names(found["rest"]) & FURNITURE)
     state.text(page[at:])
     state.close_block()
     plain = state.plain_wrappers()
     return [(text, linked, OPEN if plain.issuperset(held) else BAD, article) for text, linked, held, article in state.blocks]
 
 
-def _first_pass(text: str, linked: int, label: int, article: int) -> int:
+def _stop_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+
+def _first_pass(text: str, linked: int, label: int, article: int, known: bool = True) -> int:
     if label == BAD or linked > LINKED * len(text):
         return BAD
     if len(text) < SHORT:
         return OPEN
     if article:
         return GOOD
-    words = text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    if not known:
+        return BAD if "©" in text else GOOD
+    stops = _stop_share(text)
     if "©" in text or stops < STOPS / 2:
         return BAD
     return GOOD if stops >= STOPS or len(text) >= LONG else OPEN
 
 
+def _decided(blocks: list[tuple[str, int, int, int]], labels: list[int], step: int) -> list[int | None]:
+    """For each block the label of the nearest decided one before it (step 1) or after it (-1).
+
+    Neighbours count if they lie in the same article, or both in none. Adverts and the like tell nothing.
+    """
+    last: dict[int, int] = {}
+    found: list[int | None] = []
+    for (_, _, held, article), label in list(zip(blocks, labels))[::step]:
+        found.append(last.get(article))
+        if label != OPEN and held != BAD:
+            last[article] = label
+    return found[::step]
+
+
 def main_text(page: str | None) -> str:
     """The article text of a page; empty if it has none."""
     blocks = page_blocks(page or "")
-    labels = [_first_pass(*b) for b in blocks]
-    kept = []
+    # In a language without known stop words, length and links alone decide.
+    prose = [text for text, linked, label, _ in blocks if label != BAD and len(text) >= SHORT and linked <= LINKED * len(text)]
+    known = not prose or max(map(_stop_share, prose)) >= FOREIGN
+    labels = [_first_pass(*b, known) for b in blocks]
+    before, after = _decided(blocks, labels, 1), _decided(blocks, labels, -1)
+    any_good, kept = GOOD in labels, []
     for i, (text, _, _, article) in enumerate(blocks):
         label = labels[i]
         if label == OPEN:
-            # Neighbours count if they lie in the same article, or both in none. Adverts and the like tell nothing.
-            sides = (range(i - 1, -1, -1), range(i + 1, len(blocks)))
-            near = [
-                next((labels[j] for j in side if labels[j] != OPEN and blocks[j][2] != BAD and blocks[j][3] == article), None)
-                for side in sides
-            ]
+            near = [before[i], after[i]]
             label = GOOD if (article and BAD not in near) or GOOD in near and (article or BAD not in near) else BAD
-            if article and GOOD not in labels:
+            if article and not any_good:
                 label = GOOD
         if label == GOOD:
             kept.append(text)

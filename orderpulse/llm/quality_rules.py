@@ -149,7 +149,6 @@ def learn_rules(
     *,
     id_col: str = "doc_id",
     reject_col: str = "reject",
-    max_rules: int = 8,
     max_conditions: int = 3,
     min_rows: int = 5,
     min_precision: float = 0.9,
@@ -164,10 +163,7 @@ def learn_rules(
     held_out = (F.pmod(F.xxhash64(id_col), F.lit(3)) == 0).alias("held_out")
     known = pinned(labelled.where(F.col(reject_col).isNotNull()).select(held_out, F.col(reject_col).cast("long").alias("bad"), *FEATURES))
     rules: list[list[Condition]] = []
-    while len(rules) < max_rules:
-        rule = _next_rule(known.where(first_rule(rules).isNull()), max_conditions, min_rows, min_precision)
-        if not rule:
-            break
+    while rule := _next_rule(known.where(first_rule(rules).isNull()), max_conditions, min_rows, min_precision):
         rules += _centred(known, [rule])
     return rules
 

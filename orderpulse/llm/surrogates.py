@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import os
 import re
+import secrets
 import string
 from collections.abc import Callable, Iterator
 
@@ -32,7 +34,7 @@ ENTITY = re.compile(
   | \b(?P<iban>[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]{4}){3,7}(?:[ ]?[0-9A-Z]{1,3})?)\b
   | (?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))(?!\w|\.[0-9])
   | (?<![\w.])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?!\w)
-  | (?<!\w)(?P<phone>(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4})(?!\w)
+  | (?<!\w)(?P<phone>\+[0-9]{8,15}|(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4})(?!\w)
   | (?<!\w)(?P<id>[0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w)
   | (?<!\w)(?:(?P<mr>Mr|Herr|Monsieur|Señor|Господин|Κύριος)|(?P<ms>Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа|Κυρία))\.?[ ]
     (?:(?P<given>[^\W\d_a-zß-ÿ][^\W\d_]+)[ ])?(?P<surname>[^\W\d_a-zß-ÿ][^\W\d_]+)
@@ -42,6 +44,10 @@ ENTITY = re.compile(
 #: What follows the local part of a mail address.
 MAIL_HOST = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
 DIGIT = re.compile("[0-9]")
+#: A letter or digit of any script.
+WRITTEN = re.compile(r"[^\W_]")
+#: Draws after which a surrogate no longer keeps the marks of a secret or the length of an address, so that some is free.
+PATIENCE = 8
 #: A text without a digit, one of these titles, or one of these words in any case holds no entity but mail addresses.
 TITLES = ("Mr", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Госпо", "Κύρι", "Κυρία")
 SECRET_WORDS = ("token", "secret", "passw", "key")
@@ -94,11 +100,13 @@ def _entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     while mail or found:
         if mail and (not found or mail[0] <= found.start()):
             start, end = mail
-            yield start, end, "email", text[start:end]
+            if WRITTEN.search(text, start, end):
+                yield start, end, "email", text[start:end]
         else:
             end = found.end()
             for kind in SINGLE:
-                if found[kind]:
+                # A line to fill in, such as "Password: ____________", holds nothing.
+                if found[kind] and WRITTEN.search(found[kind]):
                     yield *found.span(kind), kind, found[kind]
             if found["surname"]:
                 if found["given"]:
@@ -136,6 +144,10 @@ def _like(char: str, draw: int) -> str:
     if char.lower() in string.ascii_lowercase:
         other = string.ascii_lowercase[draw % 26]
         return other if char.islower() else other.upper()
+    if char.isalnum():
+        letters = "".join(LETTERS[_script(char)])
+        other = letters[draw % len(letters)]
+        return other.upper() if char.isupper() else other
     return char
 
 
@@ -150,6 +162,7 @@ def surrogate(key: bytes, kind: str, name: str, attempt: int = 0) -> str:
     if kind == "email":
         local, _, domain = name.partition("@")
         label = domain.split(".")[0]
+        local += "x" * (attempt if attempt >= PATIENCE or not WRITTEN.search(local + label) else 0)
         return f"{''.join(map(_like, _plain(local), draws))}@{''.join(map(_like, _plain(label), draws))}.example"
     if kind == "ip":
         return ".".join(str(1 + next(draws) % 254) for _ in range(4))
@@ -171,7 +184,10 @@ def surrogate(key: bytes, kind: str, name: str, attempt: int = 0) -> str:
     prefix = re.match(r"(?:AKIA|ASIA|gh[pousr]_|sk-)?", name)[0] if kind == "key" else ""
     if kind == "phone" and name.startswith("+"):
         prefix = name[: name.index(" ") + 1]
-    return prefix + "".join(map(_like, name[len(prefix) :], draws))
+    rest = name[len(prefix) :]
+    if kind == "secret" and attempt >= PATIENCE:
+        rest = "x" * len(rest)
+    return prefix + "".join(map(_like, rest, draws))
 
 
 def _plain(part: str) -> str:
@@ -226,7 +242,10 @@ def pseudonymise(documents: DataFrame, key: str, *, id_col: str = "doc_id", text
     columns and repeated rows are kept; a column named n_replaced is replaced.
     Rows without an id get the surrogates that the key alone determines.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key; whoever knows it can tell whom they stand for")
     secret = key.encode()
+    own = "_" * (1 + max(map(len, documents.columns)))  # begins names that no column has
     doc_type = documents.schema[id_col].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +269,7 @@ def pseudonymise(documents: DataFrame, key: str, *, id_col: str = "doc_id", text
     redrawn = _redrawn(found.select("kind", "name").distinct(), draw)
     # Written first, so that the planner knows how small it usually is.
     special = stored(
-        found.join(redrawn, ["kind", "name"]).groupBy("doc").agg(F.collect_set(F.struct("kind", "name", "new")).alias("_new")),
+        found.join(redrawn, ["kind", "name"]).groupBy("doc").agg(F.collect_set(F.struct("kind", "name", "new")).alias(f"{own}new")),
         "redrawn-surrogates",
     )
     rest = [c for c in documents.columns if c != "n_replaced"]
@@ -268,11 +287,16 @@ def pseudonymise(documents: DataFrame, key: str, *, id_col: str = "doc_id", text
             columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], [*rest, "n_replaced"])
 
-    joined = documents.select(*rest).join(special.withColumnRenamed("doc", "_doc"), F.col(id_col) == F.col("_doc"), "left")
+    joined = documents.select(*rest).join(special.withColumnRenamed("doc", f"{own}doc"), F.col(id_col) == F.col(f"{own}doc"), "left")
     schema = documents.select(*rest, F.lit(0).cast("long").alias("n_replaced")).schema
-    return joined.select(*rest, "_new").mapInArrow(replace, schema)
+    return joined.select(*rest, f"{own}new").mapInArrow(replace, schema)
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "rotate this key for each release") -> DataFrame:
+def surrogate_key() -> str:
+    """The secret that SURROGATE_KEY holds, so that all jobs use the same surrogates; else one for this run alone."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
-    return pseudonymise(read_table(spark, folder, "documents", "doc_id", "text"), key)
+    return pseudonymise(read_table(spark, folder, "documents", "doc_id", "text"), surrogate_key())

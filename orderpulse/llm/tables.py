@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,10 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return spark.read.parquet(table_path(folder, name)).select(*columns)
 
 
+#: Folders that ``stored`` made in this process and ``clear_scratch`` has not removed.
+_made: list[str] = []
+
+
 def stored(df: DataFrame, purpose: str, *folders: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
@@ -26,10 +31,26 @@ def stored(df: DataFrame, purpose: str, *folders: str) -> DataFrame:
     ``folders`` skip the other folders.
     """
     path = new_work_dir(df.sparkSession, purpose)
+    _made.append(path)
     df.write.option("compression", "zstd").partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def clear_scratch(spark: SparkSession) -> None:
+    """Free the disk that finished steps of this process used; call it once their results are written elsewhere.
+
+    Removes the folders that ``stored`` made. Spark itself drops the shuffle
+    files and checkpoints of tables that nothing refers to any more, but only
+    when the driver collects garbage, so it is asked to.
+    """
+    files = spark._jvm.org.apache.hadoop.fs
+    while _made:
+        path = files.Path(_made.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def pinned(df: DataFrame) -> DataFrame:
     """A small intermediate result, computed now and checkpointed."""
     ensure_checkpoint_dir(df.sparkSession)

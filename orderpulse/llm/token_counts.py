@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderpulse.llm.tables import few_at_a_time, pinned, read_table, stored
 from orderpulse.llm.tokens import BYTE_LEVEL_CUTS, merge_table, tokenizer_path, tokenizer_text
@@ -51,8 +52,15 @@ def count_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = merge_table(spec, BYTE_LEVEL_CUTS)
+
+        def count(text: str) -> int:
+            try:
+                return len(merges.encode(text, allowed_special="all"))
+            except ValueError:  # the pattern gives up on runs of some hundred thousand spaces
+                return len(Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids)
+
         for batch in few_at_a_time(batches):
-            counts = [len(merges.encode(t, allowed_special="all")) for t in batch.column("text").to_pylist()]
+            counts = list(map(count, batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
     same = (rows.digest == missing.digest) & rows.doc.eqNullSafe(missing["first"])
