@@ -71,3 +71,34 @@ def sampled_kpis(df: DataFrame, fraction: float = 0.01, seed: int | None = None)
         F.try_divide(F.lit(100.0) * F.col("_d"), F.col("sampled_rows")).alias("fulfillment_rate_pct_est"),
         F.try_divide(F.lit(100.0) * F.col("_c"), F.col("sampled_rows")).alias("cancellation_rate_pct_est"),
     )
+
+
+#: Size of a stored sketch. It keeps all values up to about so many, and is off by well under 1% of the ranks beyond.
+KLL_SIZE = 1000
+
+
+def daily_processing_sketches(df: DataFrame) -> DataFrame:
+    """Per order date and location: timed_orders and a KLL sketch of their processing minutes.
+
+    A sketch has a bounded size however many orders it covers, and sketches of
+    any days merge into one for all of them.
+    """
+    timed = timed_minutes(df).groupBy(F.to_date("order_time").alias("order_date"), "location")
+    return timed.agg(
+        F.count(F.lit(1)).alias("timed_orders"), F.kll_sketch_agg_bigint("processing_minutes", KLL_SIZE).alias("sketch")
+    )
+
+
+def processing_quantiles_for_period(daily: DataFrame, start: str, end: str) -> DataFrame:
+    """Median, 90th and 99th percentile minutes per location for the dates from start to before end.
+
+    ``daily`` comes from ``daily_processing_sketches``; the orders are not read.
+    """
+    day = F.col("order_date")
+    merged = (
+        daily.where((day >= F.lit(start).cast("date")) & (day < F.lit(end).cast("date")))
+        .groupBy("location")
+        .agg(F.sum("timed_orders").alias("timed_orders"), F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"))
+    )
+    quantiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(q / 100)).alias(f"p{q}_mins") for q in (50, 90, 99)]
+    return merged.select("location", "timed_orders", *quantiles)

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.operators import kpis, layout
+from orderpulse.operators import kpis, layout, sketches
 from orderpulse.plans.dashboard import KPI_REPORT_SQL
 from orderpulse.sources.scratch import new_work_dir, shared_dir
 from orderpulse.sources.tables import ORDERS_TABLE, read_orders, table_path
@@ -120,6 +120,19 @@ def read_orders_by_id(spark: SparkSession, base_dir: str, order_ids: Sequence[in
     return layout.read_orders_by_id(spark, path, order_ids)
 
 
+def processing_quantiles_for_period(
+    spark: SparkSession, base_dir: str, start: str = "2024-03-01", end: str = "2024-04-01"
+) -> DataFrame:
+    """Processing-time percentiles per location for any period, from stored daily sketches alone."""
+
+    def build(orders: DataFrame, path: str) -> None:
+        daily = sketches.daily_processing_sketches(orders)
+        daily.repartitionByRange("order_date").sortWithinPartitions("order_date").write.parquet(path)
+
+    path = materialized_layout(spark, base_dir, "processing_sketches", build)
+    return sketches.processing_quantiles_for_period(spark.read.parquet(path), start, end)
+
+
 _ORDER_COLUMNS_SQL = "order_id, order_time, delivery_time, order_value, location, courier_id, order_status"
 
 LAYOUT_BY_STATUS_SQL = f"SELECT {_ORDER_COLUMNS_SQL} FROM delivery_orders"
