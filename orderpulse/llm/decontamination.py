@@ -81,11 +81,16 @@ def window_occurrences(texts: DataFrame, windows: DataFrame, shingle_words: int
         .where("r.n > 0")
         .select("window", "r.shingle", "r.offset")
     )
+    if rarest.count() <= BROADCAST_ROWS:
+        candidates = _positions(texts, widths).join(F.broadcast(rarest), "shingle")
+    else:
+        # Only places are shuffled; the words follow for documents that hold one.
+        places = _positions(texts, widths).select("doc", "pos", "shingle").join(rarest, "shingle")
+        places = places.select(F.col("doc").alias("at"), "pos", "offset", "window").distinct()
+        candidates = texts.join(places, F.col("doc").eqNullSafe(F.col("at")))
     start, length = F.col("pos") - F.col("offset"), F.size("window")
     return (
-        _positions(texts, widths)
-        .join(_bounded(rarest, rarest.count()), "shingle")
-        .where((start >= 0) & (start + length <= F.size("words")))
+        candidates.where((start >= 0) & (start + length <= F.size("words")))
         .where(F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("window"))
         .select("doc", start.alias("start"), "window")
     )

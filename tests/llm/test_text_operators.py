@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from orderpulse.llm import decontamination
 from orderpulse.llm.decontamination import contamination
 from orderpulse.llm.forest_dedup import _signature, link_duplicates
 from orderpulse.llm.quality_rules import FEATURES, first_rule, judge, learn_rules, text_statistics
@@ -60,6 +61,14 @@ def test_contamination_matches_every_window(spark, texts, documents, no_document
     assert contamination(no_documents, table).isEmpty()
 
 
+def test_contamination_is_the_same_with_too_many_windows_to_broadcast(spark, texts, documents, monkeypatch):
+    items = [(str(i), " ".join(plain(text)[3:40])) for i, text in texts[:70:3]] + [("one", "ONE")]
+    table = spark.createDataFrame(items, "item_id string, text string")
+    expected = Counter(map(tuple, contamination(documents, table).collect()))
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)
+    assert Counter(map(tuple, contamination(documents, table).collect())) == expected
+
+
 def test_repeated_passages_leave_the_first_copy(texts, documents, no_documents):
     first = {}
     for doc, text in texts:
