@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.functions.ratios import percent
+from orderpulse.functions import percent, status_is
 from orderpulse.operators.kpis import order_month
 from orderpulse.schema import DELIVERED, FAILED
 
@@ -103,3 +103,37 @@ def location_peak_open_orders(df: DataFrame) -> DataFrame:
     return levels.groupBy("location").agg(
         F.sum("placed").alias("counted_orders"), F.max("open").alias("peak_open_orders"), F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_start")
     )
+
+
+def courier_adjusted_fulfillment(df: DataFrame) -> DataFrame:
+    """Each courier's deliveries against what others achieve at the same locations and hours of day.
+
+    An order is compared when another courier has orders at its location and
+    hour; it is then expected to be delivered as often as theirs are. The score
+    is delivered over expected deliveries of compared orders, NULL when none is
+    expected. Orders are first counted per location, hour and courier, so the
+    join carries those counts only.
+    """
+    own = df.groupBy("location", F.hour("order_time").alias("hour"), "courier_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(status_is(DELIVERED)).alias("delivered")
+    )
+    everyone = own.groupBy(F.col("location").alias("place"), F.col("hour").alias("at")).agg(
+        F.sum("orders").alias("all_orders"), F.sum("delivered").alias("all_delivered")
+    )
+    alike = own.join(everyone, F.col("location").eqNullSafe(F.col("place")) & F.col("hour").eqNullSafe(F.col("at")))
+    others = F.col("all_orders") - F.col("orders")
+    expected = F.col("orders") * (F.col("all_delivered") - F.col("delivered")) / others
+
+    def compared(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(others > 0, value)), F.lit(0))
+
+    return (
+        alike.groupBy("courier_id")
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            compared(F.col("orders")).alias("compared_orders"),
+            compared(F.col("delivered")).alias("delivered_orders"),
+            compared(expected).cast("double").alias("expected_deliveries"),
+        )
+        .withColumn("score", F.when(F.col("expected_deliveries") > 0, F.col("delivered_orders") / F.col("expected_deliveries")))
+    )

@@ -624,3 +624,23 @@ SELECT location, minutes, open_orders, delivered_orders,
        1 - product(1 - delivered_orders / open_orders) OVER (PARTITION BY location ORDER BY minutes) AS delivered_share
 FROM waiting WHERE delivered_orders > 0
 """
+
+
+def courier_adjusted_fulfillment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each courier's deliveries against what others achieve at the same locations and hours."""
+    return diagnosis.courier_adjusted_fulfillment(read_orders(spark, base_dir))
+
+
+COURIER_ADJUSTED_FULFILLMENT_SQL = """
+WITH o AS (SELECT location, hour(order_time) AS h, courier_id, count(*) AS n, count(*) FILTER (WHERE order_status = 'Delivered') AS d
+           FROM delivery_orders GROUP BY ALL),
+pairs AS (SELECT a.courier_id, a.n, a.d, sum(b.n) AS others, sum(b.d) AS others_delivered
+          FROM o a LEFT JOIN o b ON a.location = b.location AND a.h = b.h AND a.courier_id <> b.courier_id
+          GROUP BY a.location, a.h, a.courier_id, a.n, a.d),
+sums AS (SELECT courier_id, CAST(sum(n) AS BIGINT) AS total_orders,
+                CAST(coalesce(sum(n) FILTER (WHERE others > 0), 0) AS BIGINT) AS compared_orders,
+                CAST(coalesce(sum(d) FILTER (WHERE others > 0), 0) AS BIGINT) AS delivered_orders,
+                coalesce(sum(n * CAST(others_delivered AS DOUBLE) / others), 0) AS expected_deliveries
+         FROM pairs GROUP BY courier_id)
+SELECT *, CASE WHEN expected_deliveries > 0 THEN delivered_orders / expected_deliveries END AS score FROM sums
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderpulse.operators import batches, feed, kpis, load
+from orderpulse.operators import batches, feed, kpis, load, revisions
 from orderpulse.operators.daily_summary import DailySummary
 from orderpulse.plans.sql import KPI_AGGREGATES_SQL, KPI_VALUES_SQL
 from orderpulse.sources.orders_table import OrdersTable
@@ -268,6 +268,22 @@ FROM (SELECT coalesce(m.sender, 'unannounced') AS sender, {KPI_AGGREGATES_SQL}
 """
 
 
+def kpi_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each day's KPIs changed while late order lines came in."""
+    flagged = batches.flagged_lines(read_feed(spark, base_dir))
+    return revisions.kpi_revisions(batches.accepted_lines(flagged, batches.batch_verdicts(flagged)))
+
+
+# Every arrival date of an order date, joined to all lines that had come by then.
+KPI_REVISIONS_SQL = f"""
+WITH lines AS (SELECT *, CAST(order_time AS DATE) AS order_date, CAST(received_at AS DATE) AS known_on FROM ({ACCEPTED_LINES_SQL})),
+days AS (SELECT order_date, known_on, count(*) AS new_orders FROM lines GROUP BY 1, 2)
+SELECT order_date, known_on, new_orders, total_orders, delivered_orders, cancelled_orders, {KPI_VALUES_SQL}
+FROM (SELECT d.order_date, d.known_on, d.new_orders, {KPI_AGGREGATES_SQL}
+      FROM days d JOIN lines l ON l.order_date = d.order_date AND l.known_on <= d.known_on GROUP BY 1, 2, 3)
+"""
+
+
 def assign_order_ids(spark: SparkSession, base_dir: str, start: int = 1) -> DataFrame:
     """Consecutive new ids for every distinct feed line, in arrival order."""
     return batches.assign_order_ids(read_feed(spark, base_dir), start)

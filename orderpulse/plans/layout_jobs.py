@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.operators import kpis, layout, sketches
+from orderpulse.operators import kpis, layout, places, sketches
 from orderpulse.plans.dashboard import KPI_REPORT_SQL
 from orderpulse.sources.scratch import new_work_dir, shared_dir
 from orderpulse.sources.tables import ORDERS_TABLE, read_orders, table_path
@@ -154,3 +154,8 @@ KPI_REPORT_TIME_RANGE_SQL = KPI_REPORT_SQL.replace(
 )
 READ_LOCATION_TIME_RANGE_SQL = f"{READ_TIME_RANGE_SQL} AND location = 'Quellmarsh Central'"
 READ_ORDERS_BY_ID_SQL = f"SELECT {_ORDER_COLUMNS_SQL} FROM delivery_orders WHERE order_id IN (1, 1500, 3000, 4500)"
+
+
+def standardise_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy of the orders with one location name per place, beside a table of all spellings."""
+    return places.standardise_locations(read_orders(spark, base_dir), new_work_dir(spark, "places"))
