@@ -30,7 +30,6 @@ from orderpulse.operators.batches import (
 )
 from orderpulse.operators.kpis import kpi_aggregates, kpi_values
 from orderpulse.operators.quality import audit_stored_orders
-from orderpulse.schema import ORDER_COLUMNS
 from orderpulse.sources.catalog_table import (
     ORDER_RULES,
     create_table,
@@ -105,7 +104,7 @@ def load_feed_append(
     # rows, so it stays invisible and its number is used again.
     numbered = numbered.persist()
     try:
-        load = table.append(numbered.select(*ORDER_COLUMNS), _ledger_rows(numbered))
+        load = table.append(numbered, _ledger_rows(numbered))
     finally:
         numbered.unpersist()
     return table.read_load(load)
@@ -133,12 +132,41 @@ def reload_orders_from_feed(table: OrdersTable, feed: DataFrame, quarantine_path
         flagged.unpersist()
     numbered = numbered.persist()
     try:
-        table.replace(numbered.select(*ORDER_COLUMNS), _ledger_rows(numbered), validate=_validate_staged)
+        table.replace(numbered, _ledger_rows(numbered), validate=_validate_staged)
     finally:
         numbered.unpersist()
     return table.scan()
 
 
+def withdraw_batches(table: OrdersTable, batches: DataFrame, sender: str, since: str) -> DataFrame:
+    """Take the batches that ``sender`` sent at or after ``since`` out of the table again.
+
+    ``batches`` is the manifest of announced batches. Returns one row per withdrawn
+    batch with the number of orders it had brought and their smallest and largest id.
+    All other orders keep their values and ids, and removed ids are not given out again.
+
+    The table's ledger goes on listing withdrawn batches, also those that were rejected or
+    have not arrived, so later loads skip them and a repeated run reports the same rows.
+    Only orders that loads have added are rewritten, next to the current ones; the table
+    turns to them in one step.
+    """
+    named = batches.where((F.col("sender") == sender) & (F.col("sent_at") >= F.lit(since).cast("timestamp_ntz")))
+    named = named.select("batch_id", "file_name")
+    ledger, stored = table.ledger().drop("load"), table.appended_by_batch()
+    unloaded = named.join(ledger, "batch_id", "left_anti").select(
+        "batch_id", F.lit(0).cast("bigint").alias("lines"), *[F.lit(None).cast("bigint").alias(c) for c in ("first_order_id", "last_order_id")]
+    )
+    if not stored.where(F.col("batch_id").isNull()).isEmpty():
+        raise ValueError(f"{table.root} holds loaded orders without the batch that brought them; reload it from the feed first")
+    if not stored.join(named, "batch_id", "left_semi").isEmpty():
+        table.replace(stored.join(named, "batch_id", "left_anti"), ledger.unionByName(unloaded), keep_base=True)
+    elif not unloaded.isEmpty():
+        table.append(stored.limit(0), unloaded)
+    return named.join(table.ledger(), "batch_id").select(
+        "batch_id", "file_name", F.col("lines").alias("removed_orders"), "first_order_id", "last_order_id"
+    )
+
+
 def create_orders(spark: SparkSession, database: str, folder: str) -> DataFrame:
     """Create the database if it is missing, and its orders table anew: empty, typed, with its rules.
 

@@ -314,6 +314,26 @@ def reload_orders_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return load.reload_orders_from_feed(table, read_feed(spark, base_dir), quarantine_path=f"{work}/rejects")
 
 
+def withdraw_batches(
+    spark: SparkSession, base_dir: str, sender: str = "hub-tlv-05", since: str = "2024-01-01 00:00:00"
+) -> DataFrame:
+    """Load the feed, then take one sender's batches since a moment out of the orders table again; returns them."""
+    table, work = _table_over_orders(spark, base_dir, "withdraw")
+    load.load_feed_append(table, read_feed(spark, base_dir), quarantine_path=f"{work}/rejects")
+    return load.withdraw_batches(table, read_batches(spark, base_dir), sender, since)
+
+
+WITHDRAW_BATCHES_SQL = f"""
+SELECT batch_id, file_name, count(order_id) AS removed_orders, min(order_id) AS first_order_id, max(order_id) AS last_order_id
+FROM feed_batches
+LEFT JOIN (SELECT batch_id, (SELECT coalesce(max(order_id), 0) FROM delivery_orders)
+                              + row_number() OVER (ORDER BY received_at, batch_id, seq) AS order_id
+           FROM ({ACCEPTED_LINES_SQL})) USING (batch_id)
+WHERE sender = 'hub-tlv-05' AND sent_at >= TIMESTAMP '2024-01-01 00:00:00'
+GROUP BY batch_id, file_name
+"""
+
+
 LOAD_FEED_APPEND_SQL = f"""
 SELECT (SELECT coalesce(max(order_id), 0) FROM delivery_orders)
          + row_number() OVER (ORDER BY received_at, batch_id, seq) AS order_id,

@@ -3,7 +3,8 @@
 Plain Parquet has no transactions, so the table keeps two small marker
 tables next to its data and only ever *adds* files:
 
-- ``data/gen=G/load=L/``   rows written by load L of generation G
+- ``data/gen=G/load=L/``   rows written by load L of generation G, each with the
+  feed batch that brought it
 - ``_ledger/gen=G/load=L/`` one row per feed batch of that load (ids used);
   written after the load's data is committed, so a load counts only once
   its ledger exists. A crash between the two leaves unreferenced data that
@@ -42,6 +43,13 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("last_order_id", T.LongType(), True),
     ]
 )
+# Orders as the loads store them; the batch is NULL for rows that no feed batch brought.
+STORED_SCHEMA = T.StructType([*ORDERS_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    batch = F.col("batch_id") if "batch_id" in rows.columns else F.lit(None)
+    return rows.select(*ORDER_COLUMNS, batch.cast("bigint").alias("batch_id"))
 
 
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -166,9 +174,9 @@ class OrdersTable:
         """
         if self._last_load() == 0:
             return None
-        data = self.spark.read.parquet(self._data_dir(g))
+        data = self.spark.read.schema(STORED_SCHEMA).parquet(self._data_dir(g))
         loads = self.ledger().select("load").distinct()
-        return data.join(loads, "load", "left_semi").select(*ORDER_COLUMNS)
+        return data.join(loads, "load", "left_semi").select(*STORED_SCHEMA.names)
 
     def loaded_batches(self) -> DataFrame:
         """batch_id of every feed batch already loaded into the current generation."""
@@ -190,7 +198,7 @@ class OrdersTable:
             parts.append(self.spark.read.parquet(base_path).select(*ORDER_COLUMNS))
         loaded = self._committed_data(g)
         if loaded is not None:
-            parts.append(loaded)
+            parts.append(loaded.select(*ORDER_COLUMNS))
         if not parts:
             return self.spark.createDataFrame([], ORDERS_SCHEMA)
         out = parts[0]
@@ -198,11 +206,15 @@ class OrdersTable:
             out = out.unionByName(p)
         return out
 
-    def appended(self) -> DataFrame:
-        """Rows added by committed loads of the current generation (no base rows)."""
+    def appended_by_batch(self) -> DataFrame:
+        """Rows added by committed loads of the current generation (no base rows), with their batch_id."""
         g, _, _ = self._current()
         loaded = self._committed_data(g)
-        return self.spark.createDataFrame([], ORDERS_SCHEMA) if loaded is None else loaded
+        return self.spark.createDataFrame([], STORED_SCHEMA) if loaded is None else loaded
+
+    def appended(self) -> DataFrame:
+        """Rows added by committed loads of the current generation (no base rows)."""
+        return self.appended_by_batch().select(*ORDER_COLUMNS)
 
     def register(self, name: str = "orders") -> DataFrame:
         """Expose the current contents to Spark SQL as a temporary view ``name``."""
@@ -217,14 +229,14 @@ class OrdersTable:
 
     # ----------------------------------------------------------------- writes
     def append(self, rows: DataFrame, ledger_rows: DataFrame) -> int:
-        """Append ``rows`` (seven columns) as one load; returns the load number.
+        """Append ``rows`` (seven columns and, where known, batch_id) as one load; returns the load number.
 
         Data is committed first, then the ledger entry that makes it
         visible.
         """
         g, _, _ = self._current()
         load = self._last_load() + 1
-        rows.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(self._data_dir(g, load))
+        _stored(rows).write.mode("overwrite").parquet(self._data_dir(g, load))
         self._commit_ledger(ledger_rows, self._ledger_dir(g, load))
         self._loads = None
         return load
@@ -235,19 +247,22 @@ class OrdersTable:
         self._commit_generation(self._next_generation(), None)
         self.refresh()
 
-    def replace(self, rows: DataFrame, ledger_rows: DataFrame, validate=None) -> None:
+    def replace(self, rows: DataFrame, ledger_rows: DataFrame, validate=None, keep_base: bool = False) -> None:
         """Replace all contents with ``rows``, only after they pass ``validate``.
 
+        With ``keep_base`` an adopted table stays part of the contents, read
+        in place as before, and ``rows`` replace only what loads have added.
+
         The new generation is staged next to the current one; ``validate``
         receives the staged rows and raises to abort. The switch is the
         final, single marker write.
         """
-        self._current()
+        _, base_path, base_max = self._current()
         ng = self._next_generation()
-        rows.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(self._data_dir(ng, 1))
+        _stored(rows).write.mode("overwrite").parquet(self._data_dir(ng, 1))
         staged = self.spark.read.parquet(self._data_dir(ng, 1)).select(*ORDER_COLUMNS)
         if validate is not None:
             validate(staged)
         self._commit_ledger(ledger_rows, self._ledger_dir(ng, 1))
-        self._commit_generation(ng, None)
+        self._commit_generation(ng, *((base_path, base_max) if keep_base else (None, None)))
         self.refresh()
