@@ -36,7 +36,7 @@ def read_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw feed lines, every order field as text."""
-    return _read(spark, table_path(base_dir, FEED_TABLE), FEED_SCHEMA)
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(base_dir, FEED_TABLE))
 
 
 def read_batches(spark: SparkSession, base_dir: str) -> DataFrame:
