@@ -6,11 +6,13 @@ with the feed's explicit all-text schema. Each micro-batch is handled in
 batch jobs (conform, check every batch as a whole, quarantine rejects):
 
 - ``AcceptedLinesSink`` appends the conformed lines of accepted batches to a
-  lines folder (one sub-folder per epoch) and records their batch ids in a
-  ledger; a batch whose file lands again is skipped. Running aggregations
+  lines folder (one sub-folder per epoch) and records the ids of all judged
+  batches in a ledger; a batch whose file lands again is skipped, whether it
+  was accepted or rejected. Running aggregations
   stream from that folder (``orderpulse.streaming.aggregates``).
 - ``OrdersTableSink`` appends accepted batches to an ``OrdersTable``,
-  continuing its ids; the table's own ledger skips batches loaded before.
+  continuing its ids; the table's own ledger skips batches loaded before,
+  and the quarantine table takes each rejected batch once.
 
 Replays are harmless: Spark re-runs an epoch only if its commit was not
 recorded, and each sink detects output already committed for that epoch
@@ -92,7 +94,7 @@ class AcceptedLinesSink:
         return f"{self.lines_dir}/*"
 
     def seen_batches(self, spark: SparkSession) -> DataFrame:
-        """batch_id of every batch counted so far (one row per batch)."""
+        """batch_id of every batch judged so far, once for each epoch in which its file landed."""
         if not _exists(spark, f"{self.ledger_dir}/*", _LEDGER_SCHEMA):
             return spark.createDataFrame([], _LEDGER_SCHEMA)
         return spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.ledger_dir}/*")
@@ -110,8 +112,7 @@ class AcceptedLinesSink:
                 write_quarantine(rejected_lines(flagged, verdicts), _epoch_dir(self.quarantine_path, epoch_id), "overwrite")
             lines = accepted_lines(flagged, verdicts)
             lines.select(*[f.name for f in ACCEPTED_LINES_SCHEMA.fields]).write.mode("overwrite").parquet(out)
-            written = spark.read.schema(ACCEPTED_LINES_SCHEMA).parquet(out)
-            written.select("batch_id").distinct().coalesce(1).write.mode("overwrite").parquet(ledger)
+            micro_batch.select("batch_id").distinct().coalesce(1).write.mode("overwrite").parquet(ledger)
 
 
 class OrdersTableSink:
@@ -122,9 +123,8 @@ class OrdersTableSink:
         self.quarantine_path = quarantine_path
 
     def __call__(self, micro_batch: DataFrame, epoch_id: int) -> None:
-        # The table's ledger skips batches loaded by earlier (or replayed) epochs.
-        rejects = _epoch_dir(self.quarantine_path, epoch_id) if self.quarantine_path else None
-        load_feed_append(self.table, micro_batch, rejects, quarantine_mode="overwrite")
+        # The table's ledger and the quarantine table skip batches of earlier (or replayed) epochs.
+        load_feed_append(self.table, micro_batch, self.quarantine_path)
 
 
 def start_intake(

@@ -147,3 +147,49 @@ def test_assign_order_ids_is_dense_and_ordered(spark):
     got = sorted((r["order_id"], r["batch_id"], r["seq"]) for r in ids)
     expected_order = [(2, s) for s in range(1, 4)] + [(3, s) for s in range(1, 4)] + [(1, s) for s in range(1, 4)]
     assert got == [(5 + i, b, s) for i, (b, s) in enumerate(expected_order)]
+
+
+def _found(spark, check, idx, texts):
+    """Rows that a check returns for made-up lines, one batch per text; every line lands twice."""
+    lines = _lines(spark, [(idx, text) for text in texts])
+    return sorted(tuple(r) for r in check(lines.union(lines)).collect())
+
+
+def test_missing_fields_are_listed_in_column_order(spark):
+    lines = [
+        (1, 1, RECEIVED, None, None, None, None, None, None),
+        (1, 2, RECEIVED, GOOD[0], None, "", "", "", ""),
+        (2, 1, RECEIVED, GOOD[0], GOOD[1], "1", None, "C-01", None),
+    ]
+    found = feed.check_not_null(spark.createDataFrame(lines + lines[:1], FEED_SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 1, ["order_time", "order_value", "location", "courier_id", "order_status"]),
+        (2, 1, ["location", "order_status"]),
+    ]
+
+
+def test_unknown_statuses_are_returned_as_received(spark):
+    texts = ["delivered", " FAILED ", "\tCancelled\n", None, "Canceled", " Returned ", "Delivered.", ""]
+    found = _found(spark, feed.check_status_domain, 5, texts)
+    assert found == [(5, 1, "Canceled"), (6, 1, " Returned "), (7, 1, "Delivered."), (8, 1, "")]
+
+
+def test_lengths_count_characters_with_white_space(spark):
+    found = _found(spark, feed.check_text_lengths, 3, ["\u00e9" * 100, "\U0001f6f5" * 101, "x" * 100 + " ", None])
+    assert found == [(2, 1, 101, 4), (3, 1, 101, 4)]
+    assert _found(spark, feed.check_text_lengths, 4, ["c" * 20, "c" * 21]) == [(2, 1, 9, 21)]
+
+
+def test_deliveries_must_follow_their_order(spark):
+    ordered = dt.datetime(2024, 5, 1, 10)
+    texts = ["2024-05-01 10:00:00", "2024-05-01 10:00:00.4", "2024-05-01 10:00:00.5", "2024-05-01 09:59:59", None, "soon"]
+    assert _found(spark, feed.check_delivery_after_order, 1, texts) == [
+        (1, 1, ordered, ordered),
+        (2, 1, ordered, ordered),
+        (4, 1, ordered, ordered - dt.timedelta(seconds=1)),
+    ]
+
+
+def test_amounts_are_judged_as_they_would_be_stored(spark):
+    found = _found(spark, feed.check_positive_order_value, 2, ["0.004", "0.005", "-3", "0", None, "free"])
+    assert found == [(1, 1, Decimal("0.00")), (3, 1, Decimal("-3.00")), (4, 1, Decimal("0.00"))]

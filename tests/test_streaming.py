@@ -71,10 +71,19 @@ def test_table_sink_appends_each_batch_once_across_restarts(spark):
     work = tempfile.mkdtemp(prefix="stream-load-")
     landing = f"{work}/landing"
     table = OrdersTable.create(spark, f"{work}/orders")
-    sink = OrdersTableSink(table)
-    first = _batch(1, T, T, 3)
+    sink = OrdersTableSink(table, f"{work}/rejects")
+    first = _batch(1, T, T, 3) + _batch(3, T, T, 2, "Returned")
     for i, rows in enumerate([first, first + _batch(2, T + dt.timedelta(hours=1), T, 2)]):
         _land(spark, landing, f"w{i}", rows)
         start_intake(read_feed_stream(spark, f"{landing}/*"), sink, f"{work}/ckpt").awaitTermination()
     ids = sorted((r["order_id"]) for r in table.scan().collect())
     assert ids == [1, 2, 3, 4, 5]
+    assert spark.read.parquet(f"{work}/rejects").count() == 2
+
+
+def test_rejected_file_that_lands_again_is_set_aside_once(spark, tmp_path):
+    sink = AcceptedLinesSink(str(tmp_path / "accepted"), quarantine_path=str(tmp_path / "rejects"))
+    bad = spark.createDataFrame(_batch(1, T, T, 2, "Returned"), FEED_SCHEMA)
+    for epoch in range(2):
+        sink(bad, epoch)
+    assert spark.read.parquet(str(tmp_path / "rejects" / "*")).count() == 2
