@@ -162,28 +162,36 @@ def _groups(df: DataFrame, column: str, name: str) -> DataFrame:
     return counts.select(F.col(column).alias(f"{name}_value"), F.floor(share * (1 << CURVE_BITS)).alias(name))
 
 
-def layout_by_location_and_time(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> DataFrame:
-    """Copy clustered by location and order day together, with Bloom filters on order ids and couriers.
+def _along_curve(df: DataFrame, files: int) -> DataFrame:
+    """The orders with their ``order_day``, in ``files`` ranges along the curve.
 
-    ``order_day`` is kept as a column of its own, because the reader skips row
-    groups by dates but not by times without a zone.
+    The groups of locations and days go to every task, so the orders move and
+    are sorted only once, and a busy location never meets in one task.
     """
     rows = df.select(*ORDER_COLUMNS).withColumn("order_day", F.to_date("order_time"))
-    files = max(_range_count(df, max_records_per_file), CURVE_FILES)
     bits = [
         F.shiftleft(F.shiftright(F.coalesce(side, F.lit(0)), i).bitwiseAND(1), 2 * i + offset)
         for i in range(CURVE_BITS)
         for offset, side in enumerate(("day_group", "location_group"))
     ]
     places, days = _groups(rows, "location", "location_group"), _groups(rows, "order_day", "day_group")
-    placed = (
-        rows.join(places, F.col("location").eqNullSafe(F.col("location_group_value")), "left")
-        .join(days, F.col("order_day").eqNullSafe(F.col("day_group_value")), "left")
+    return (
+        rows.join(F.broadcast(places), F.col("location").eqNullSafe(F.col("location_group_value")), "left")
+        .join(F.broadcast(days), F.col("order_day").eqNullSafe(F.col("day_group_value")), "left")
         .select(*rows.columns, reduce(Column.bitwiseOR, bits).alias("_curve"))
         .repartitionByRange(files, "_curve", "location", "order_id")
         .sortWithinPartitions("_curve", "location", "order_id")
         .drop("_curve")
     )
+
+
+def layout_by_location_and_time(df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> DataFrame:
+    """Copy clustered by location and order day together, with Bloom filters on order ids and couriers.
+
+    ``order_day`` is kept as a column of its own, because the reader skips row
+    groups by dates but not by times without a zone.
+    """
+    placed = _along_curve(df, max(_range_count(df, max_records_per_file), CURVE_FILES))
     blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("order_id", "courier_id")}
     _write(placed, path, max_records_per_file, options=blooms | {"parquet.bloom.filter.adaptive.enabled": "true"})
     return read_layout(df.sparkSession, path)

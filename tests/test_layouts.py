@@ -101,6 +101,17 @@ def test_one_copy_serves_location_and_time(spark, orders, curve_copy):
         assert _rows_read(found) < most * total
 
 
+def test_orders_move_once_into_the_location_and_time_copy(spark, orders, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        layout._along_curve(orders, 8).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "rangepartitioning" in plan and "SortMergeJoin" not in plan
+
+
 def test_bloom_filters_skip_what_ranges_of_ids_cannot(spark, orders, curve_copy):
     order_id = orders.agg(F.percentile_approx("order_id", 0.5)).first()[0]
     found = layout.read_orders_by_id(spark, curve_copy, [order_id, order_id, -5])
