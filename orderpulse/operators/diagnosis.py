@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions import percent, status_is
 from orderpulse.operators.kpis import order_month
+from orderpulse.operators.ordered import task_count
 from orderpulse.schema import DELIVERED, FAILED
 
 
@@ -80,13 +81,8 @@ def fulfillment_change_drivers(df: DataFrame) -> DataFrame:
     )
 
 
-def location_peak_open_orders(df: DataFrame) -> DataFrame:
-    """The most orders under way at once at each location, and when that was first so.
-
-    A delivered order is open from its order time up to, but not including, its
-    delivery time. Orders are first netted per second, so a busy location sorts
-    at most the seconds of the time span.
-    """
+def _daily_peaks(df: DataFrame, rows_per_task: int) -> DataFrame:
+    """Per location and day: orders placed, net change of open orders, and the day's peak above its start."""
     counted = df.where((F.col("order_status") == DELIVERED) & (F.col("delivery_time") > F.col("order_time")))
     moves = F.array(
         F.struct(F.col("order_time").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("placed")),
@@ -94,14 +90,41 @@ def location_peak_open_orders(df: DataFrame) -> DataFrame:
     )
     net = (
         counted.select("location", F.inline(moves))
-        .groupBy("location", "at")
+        .withColumn("day", F.to_date("at"))
+        .repartition(task_count(df, rows_per_task), "location", "day")
+        .groupBy("location", "day", "at")
         .agg(F.sum("change").alias("change"), F.sum("placed").alias("placed"))
     )
-    so_far = Window.partitionBy("location").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    levels = net.withColumn("open", F.sum("change").over(so_far))
+    so_far = Window.partitionBy("location", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     # The largest level, and of the moments that reach it the first.
-    return levels.groupBy("location").agg(
-        F.sum("placed").alias("counted_orders"), F.max("open").alias("peak_open_orders"), F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_start")
+    return (
+        net.withColumn("above", F.sum("change").over(so_far))
+        .groupBy("location", "day")
+        .agg(
+            F.sum("placed").alias("placed"),
+            F.sum("change").alias("change"),
+            F.max("above").alias("above"),
+            F.min_by("at", F.struct(-F.col("above"), "at")).alias("at"),
+        )
+    )
+
+
+def location_peak_open_orders(df: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+    """The most orders under way at once at each location, and when that was first so.
+
+    A delivered order is open from its order time up to, but not including, its
+    delivery time. Each day of a location is scanned on its own, so a busy
+    location is spread over many tasks; only one row per day then carries the
+    orders still open into the next day.
+    """
+    earlier = Window.partitionBy("location").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = _daily_peaks(df, rows_per_task).withColumn(
+        "open", F.coalesce(F.sum("change").over(earlier), F.lit(0)) + F.col("above")
+    )
+    return days.groupBy("location").agg(
+        F.sum("placed").alias("counted_orders"),
+        F.max("open").alias("peak_open_orders"),
+        F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_start"),
     )
 
 

@@ -22,7 +22,6 @@ order (plus ``order_month`` for the month layout).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -31,18 +30,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.operators.kpis import order_month
+from orderpulse.operators.ordered import task_count
 from orderpulse.schema import ORDER_COLUMNS
 
 DEFAULT_MAX_RECORDS_PER_FILE = 2_000_000
 
 
-def _range_count(df: DataFrame, max_records_per_file: int) -> int:
-    """Number of range partitions: the session's shuffle width, or more for big inputs."""
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.count()
-    return max(1, width, math.ceil(rows / max_records_per_file))
-
-
 def _write(
     df: DataFrame, path: str, max_records_per_file: int, partition_by: str | None = None, options: dict[str, str] | None = None
 ) -> None:
@@ -69,7 +62,7 @@ def layout_by_status(df: DataFrame, path: str, max_records_per_file: int = DEFAU
 
 
 def _clustered(df: DataFrame, column: str, path: str, max_records_per_file: int) -> DataFrame:
-    n = _range_count(df, max_records_per_file)
+    n = task_count(df, max_records_per_file)
     clustered = (
         df.select(*ORDER_COLUMNS).repartitionByRange(n, column, "order_id").sortWithinPartitions(column, "order_id")
     )
@@ -94,7 +87,7 @@ def layout_by_order_time(df: DataFrame, path: str, max_records_per_file: int = D
     contiguous files, so a range read prunes other months' folders and the
     row groups of its border months outside the range.
     """
-    n = _range_count(df, max_records_per_file)
+    n = task_count(df, max_records_per_file)
     staged = (
         df.select(*ORDER_COLUMNS)
         .withColumn("order_month", order_month())
@@ -191,7 +184,7 @@ def layout_by_location_and_time(df: DataFrame, path: str, max_records_per_file:
     ``order_day`` is kept as a column of its own, because the reader skips row
     groups by dates but not by times without a zone.
     """
-    placed = _along_curve(df, max(_range_count(df, max_records_per_file), CURVE_FILES))
+    placed = _along_curve(df, max(task_count(df, max_records_per_file), CURVE_FILES))
     blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("order_id", "courier_id")}
     _write(placed, path, max_records_per_file, options=blooms | {"parquet.bloom.filter.adaptive.enabled": "true"})
     return read_layout(df.sparkSession, path)

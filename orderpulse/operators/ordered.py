@@ -15,6 +15,7 @@ re-sampling.
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +38,15 @@ def _default_segments(df: DataFrame) -> int:
     return max(1, width, parallelism)
 
 
+def task_count(df: DataFrame, rows_per_task: int) -> int:
+    """Number of tasks for a keyed step over ``df``: the session's shuffle width, or more for big inputs.
+
+    The memory of a task that sorts or groups its rows then stays the same however many rows there are.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, width, math.ceil(df.count() / rows_per_task))
+
+
 def range_segments(df: DataFrame, order_cols: Sequence[str | Column], num_segments: int | None = None) -> DataFrame:
     """``df`` plus ``_segment``: contiguous, balanced ranges of ``order_cols``.
 

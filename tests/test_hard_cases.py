@@ -9,6 +9,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderpulse.functions.times import processing_minutes
 from orderpulse.operators import diagnosis, load, models, quality, timeseries
@@ -153,6 +154,21 @@ def test_peak_counts_orders_open_at_the_same_moment(spark):
     ]
 
 
+def test_peak_counts_orders_left_open_from_earlier_days(spark):
+    day = 24 * 60
+    rows = [(0, 3 * day, "x", "a", "Delivered"), (5, 1, "x", "a", "Delivered"), (2 * day, 9, "x", "a", "Delivered"), (2 * day + 1, 9, "x", "a", "Delivered")]
+    assert [tuple(r) for r in diagnosis.location_peak_open_orders(orders(spark, rows)).collect()] == [
+        ("x", 4, 3, T0 + dt.timedelta(days=2, minutes=1))
+    ]
+
+
+def test_busy_location_is_spread_over_tasks(spark):
+    rows = [(d * 24 * 60, 5, "x", "a", "Delivered") for d in range(60)]
+    days = diagnosis._daily_peaks(orders(spark, rows), rows_per_task=5)
+    assert days.count() == 60
+    assert days.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20
+
+
 def test_location_variants_differ_only_in_case_space_or_accents(spark):
     names = ["Café Nord", "CAFE NORD ", "Cafe Sud", "Other"]
     found = quality.location_name_variants(orders(spark, [(0, 5, n, "a", "Delivered") for n in names])).collect()
