@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderpulse.functions import names_where
+from orderpulse.operators.ordered import task_count
 from orderpulse.schema import COURIER_MAX_CHARS, LOCATION_MAX_CHARS, ORDER_COLUMNS, REQUIRED_ORDER_COLUMNS, STATUSES
 
 
@@ -112,15 +113,18 @@ def data_quality_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def identical_order_rows(df: DataFrame) -> DataFrame:
+def identical_order_rows(df: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
     """Groups of two or more orders equal in every column but the id.
 
     NULL equals NULL and text compares byte for byte. Such rows are legal,
-    separate orders; this only lists them.
+    separate orders; this only lists them. Nearly every order is a group of its
+    own, so grouping before the shuffle would only fill memory: the orders are
+    dealt out first, about ``rows_per_task`` to a task.
     """
     keys = [c for c in ORDER_COLUMNS if c != "order_id"]
     return (
-        df.groupBy(*keys)
+        df.repartition(task_count(df, rows_per_task), *keys)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_orders"),
             F.min("order_id").alias("min_order_id"),

@@ -169,6 +169,13 @@ def test_busy_location_is_spread_over_tasks(spark):
     assert days.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20
 
 
+def test_identical_orders_are_grouped_in_more_tasks_the_more_rows(spark):
+    rows = orders(spark, [(i // 2, 5, "x", "a", "Delivered") for i in range(100)])
+    found = quality.identical_order_rows(rows, rows_per_task=5)
+    assert found.count() == 50
+    assert found.rdd.getNumPartitions() == 20
+
+
 def test_location_variants_differ_only_in_case_space_or_accents(spark):
     names = ["Café Nord", "CAFE NORD ", "Cafe Sud", "Other"]
     found = quality.location_name_variants(orders(spark, [(0, 5, n, "a", "Delivered") for n in names])).collect()
