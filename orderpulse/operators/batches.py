@@ -3,9 +3,9 @@
 A batch (one received file) loads all or nothing: it is accepted only when
 none of its lines breaks an integrity rule. Judging is a keyed aggregation
 on batch_id with partial aggregation, so a very large batch is counted in
-parallel; the verdicts (one row per batch) are then joined back to the
-lines, where AQE broadcasts them when they are small and splits a skewed
-batch otherwise.
+parallel; the verdicts (one small row per batch) then go to every task that
+holds lines, so the lines are not shuffled again and a very large batch
+stays spread over the tasks.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def validate_feed_batches(feed: DataFrame) -> DataFrame:
 
 
 def _with_verdict(flagged: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return flagged.join(verdicts.select("batch_id", "accepted"), "batch_id")
+    return flagged.join(F.broadcast(verdicts.select("batch_id", "accepted")), "batch_id")
 
 
 def rejected_lines(flagged: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -56,3 +56,17 @@ def test_arrival_lag_with_and_without_timed_lines(spark):
         for r in feed.feed_arrival_lag(spark.createDataFrame(lines, FEED_SCHEMA)).collect()
     }
     assert got == {1: (2, 2881, 1), 2: (0, None, 0)}
+
+
+def test_lines_meet_the_verdict_of_their_batch_without_another_shuffle(spark, capsys):
+    flagged = batches.flagged_lines(spark.createDataFrame([_line(1, 1), _line(2, 1)], FEED_SCHEMA))
+    verdicts = batches.batch_verdicts(flagged)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batches.accepted_lines(flagged, verdicts).explain()
+        batches.rejected_lines(flagged, verdicts).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plans = capsys.readouterr().out
+    assert plans.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plans

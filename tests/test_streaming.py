@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from orderpulse.operators.load import write_quarantine
 from orderpulse.schema import FEED_SCHEMA
 from orderpulse.sources.orders_table import OrdersTable
 from orderpulse.streaming import aggregates as agg
+from orderpulse.streaming import intake
 from orderpulse.streaming.intake import AcceptedLinesSink, OrdersTableSink, read_feed_stream, start_intake
 
 T = dt.datetime(2024, 5, 10, 12, 0, 0)
@@ -87,3 +89,18 @@ def test_rejected_file_that_lands_again_is_set_aside_once(spark, tmp_path):
     for epoch in range(2):
         sink(bad, epoch)
     assert spark.read.parquet(str(tmp_path / "rejects" / "*")).count() == 2
+
+
+def test_only_rejected_lines_are_shuffled_to_set_them_aside_once(spark, tmp_path, monkeypatch, capsys):
+    def write_and_explain(rejected, path, mode):
+        rejected.explain()
+        write_quarantine(rejected, path, mode)
+
+    monkeypatch.setattr(intake, "write_quarantine", write_and_explain)
+    sink = AcceptedLinesSink(str(tmp_path / "accepted"), quarantine_path=str(tmp_path / "rejects"))
+    bad, good = _batch(1, T, T, 2, "Returned"), _batch(2, T, T, 3)
+    sink(spark.createDataFrame(bad * 2 + good * 2, FEED_SCHEMA), 0)
+    assert spark.read.parquet(str(tmp_path / "rejects" / "*")).count() == 2
+    assert spark.read.parquet(sink.lines_glob()).count() == 3
+    plan = capsys.readouterr().out
+    assert plan.index("HashAggregate") < plan.index("Exchange") < plan.index("BroadcastHashJoin")
